@@ -45,7 +45,9 @@ def repaired_sql(column: str) -> str:
     )
 
 
-TYPED_SQL = f"""
+def typed_cte(source: str = "raw_transactions") -> str:
+    """CTE ``typed``: the rows of ``source`` typed by the declared schema."""
+    return f"""
 typed AS (
   SELECT {_int('transaction_id', 'BIGINT')} AS transaction_id,
          tx_datetime,
@@ -57,9 +59,12 @@ typed AS (
          {_int('tx_fraud', 'INTEGER')} AS tx_fraud,
          {_int('tx_fraud_scenario', 'INTEGER')} AS tx_fraud_scenario,
          source_file
-  FROM raw_transactions
+  FROM {source}
 )"""
 
+
+TYPED_SQL = typed_cte()
+
 DEDUP_SQL = """
 dedup AS (
   SELECT transaction_id, tx_datetime, customer_id, terminal_id, tx_amount, tx_time_seconds,
@@ -271,3 +276,77 @@ SELECT source_file, file_date, count(*) AS row_count,
        count(*) FILTER (WHERE row_date < file_date) AS late_rows,
        CAST(max(CASE WHEN row_date < file_date THEN file_date - row_date END) AS INTEGER) AS max_days_late
 FROM dated WHERE file_date IS NOT NULL GROUP BY source_file, file_date"""
+
+
+# --- listing and incremental cleaning -------------------------------------------------
+
+BASE_NAME = "regexp_extract(key, '([^/]*)$', 1)"
+MONTH_IN_NAME = "'20[0-9]{2}-[01]?[0-9]'"
+
+
+def _normalised_month(text: str) -> str:
+    return (f"CASE WHEN regexp_matches({text}, '^[0-9]{{4}}-[0-9]{{1,2}}$') THEN "
+            f"split_part({text}, '-', 1) || '-' || lpad(split_part({text}, '-', 2), 2, '0') ELSE {text} END")
+
+
+LISTING_CTES = f"""
+raw_files AS (
+  SELECT key, {BASE_NAME} AS base_name, regexp_extract({BASE_NAME}, {MONTH_IN_NAME}, 0) AS month_text, size
+  FROM bucket_objects WHERE starts_with(key, 'raw/') AND regexp_matches({BASE_NAME}, {MONTH_IN_NAME})
+),
+cleaned AS (
+  SELECT DISTINCT {_normalised_month("regexp_extract(key, '(^|/)month_year=([^/]*)(/|$)', 2)")} AS month_key
+  FROM bucket_objects WHERE starts_with(key, 'clean/') AND regexp_matches(key, '(^|/)month_year=([^/]*)(/|$)')
+),
+new_files AS (
+  SELECT key, {_normalised_month('month_text')} AS month_key, size FROM raw_files
+  WHERE {_normalised_month('month_text')} NOT IN (SELECT month_key FROM cleaned)
+),
+raw_new AS (
+  SELECT * FROM raw_transactions WHERE source_file IN (SELECT key FROM new_files)
+)"""
+
+FILE_MONTH_KEYS_SQL = f"""WITH {LISTING_CTES}
+SELECT key, base_name, month_text, {_normalised_month('month_text')} AS month_key FROM raw_files"""
+
+DISCOVER_NEW_FILES_SQL = f"WITH {LISTING_CTES} SELECT key, month_key, size FROM new_files"
+
+READ_NEW_FILES_SQL = f"WITH {LISTING_CTES} SELECT * FROM raw_new"
+
+PROFILE_COVERAGE_SQL = f"""WITH {LISTING_CTES},{typed_cte('raw_new')}
+SELECT source_file, count(*) AS row_count,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM profile_history)) AS in_history,
+       count(*) FILTER (WHERE customer_id IS NOT NULL
+                        AND customer_id NOT IN (SELECT customer_id FROM profile_history)) AS not_in_history
+FROM typed GROUP BY source_file"""
+
+INCREMENTAL_ROWS_SQL = f"""
+prow AS (
+  SELECT transaction_id, {repaired_sql('tx_datetime')} AS tx_datetime, customer_id, terminal_id, tx_amount,
+         tx_time_seconds, tx_time_days, tx_fraud, tx_fraud_scenario, source_file
+  FROM typed
+)"""
+
+
+def _incremental_sql(batch_first: bool) -> str:
+    terminals = ["p.terminal_id"] + (["c.terminal_id", "g.most_freq_terminal"] if batch_first else []) + [
+        "h.terminal_id", "d.most_freq_terminal"]
+    amounts = ["p.tx_amount"] + (["c.median_amount", "g.median_amount"] if batch_first else []) + [
+        "h.median_amount", "d.median_amount"]
+    return f"""WITH {LISTING_CTES},{typed_cte('raw_new')},{INCREMENTAL_ROWS_SQL},{PROFILES_SQL}
+SELECT p.transaction_id, p.tx_datetime, p.customer_id,
+       {_first_valid_terminal(*terminals)} AS terminal_id,
+       {_first_valid_amount(*amounts)} AS tx_amount,
+       p.tx_time_seconds, p.tx_time_days, p.tx_fraud, p.tx_fraud_scenario,
+       strftime(p.tx_datetime, '%Y-%m') AS month_year, p.source_file
+FROM prow p
+LEFT JOIN cprof c ON p.customer_id = c.customer_id
+CROSS JOIN gprof g
+LEFT JOIN profile_history h ON p.customer_id = h.customer_id
+CROSS JOIN fill_defaults d"""
+
+
+CLEAN_INCREMENTAL_SQL = _incremental_sql(batch_first=True)
+
+CLEAN_INCREMENTAL_HISTORY_ONLY_SQL = _incremental_sql(batch_first=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardwash.plans import cleaning, profiles
+from cardwash.plans import cleaning, incremental, profiles
 from cardwash.plans import reference_sql as ref
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
@@ -42,3 +42,23 @@ def test_matches_reference_sql(spark, request, folder, name, query, sql):
     got = rows_of_spark(got_df, columns)
     want = rows_of_duck(duck(data_dir), sql, columns)
     assert_same_rows(got, want)
+
+
+INCREMENTAL_CASES = [
+    ("file_month_keys", incremental.file_month_keys, ref.FILE_MONTH_KEYS_SQL),
+    ("discover_new_files", incremental.discover_new_files, ref.DISCOVER_NEW_FILES_SQL),
+    ("read_new_files", incremental.read_new_files, ref.READ_NEW_FILES_SQL),
+    ("profile_coverage", incremental.profile_coverage, ref.PROFILE_COVERAGE_SQL),
+    ("clean_incremental", incremental.clean_incremental, ref.CLEAN_INCREMENTAL_SQL),
+    ("clean_incremental_history_only", incremental.clean_incremental_history_only,
+     ref.CLEAN_INCREMENTAL_HISTORY_ONLY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,query,sql", INCREMENTAL_CASES, ids=[c[0] for c in INCREMENTAL_CASES])
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_incremental_matches_reference_sql(spark, request, folder, name, query, sql):
+    data_dir = request.getfixturevalue(folder)
+    got_df = query(spark, data_dir)
+    columns = got_df.columns
+    assert_same_rows(rows_of_spark(got_df, columns), rows_of_duck(duck(data_dir), sql, columns))
