@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwash.session import apply_job_settings
+
 RAW_TRANSACTIONS = "raw_transactions"
 BUCKET_OBJECTS = "bucket_objects"
 PROFILE_HISTORY = "profile_history"
@@ -20,5 +22,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table."""
+    """Read one stored table. Jobs read through here, so the session gets the
+    settings they rely on (UTC wall clock, ANSI casts, adaptive execution)."""
+    apply_job_settings(spark)
     return spark.read.parquet(table_path(data_dir, name))
