@@ -72,26 +72,38 @@ def global_modal_terminal(rows: DataFrame) -> DataFrame:
     )
 
 
-def lower_quantile(values: DataFrame, keys: list[str], value: str, q: float = 0.5,
-                   out: str = "quantile") -> DataFrame:
-    """Exact lower quantile per group: the value at 1-based rank ``ceil(q*n)``.
-
-    Works on counts per distinct value, so a group costs one row per distinct
-    value. The running count is a window over a group's distinct values.
-    """
+def _ranked_counts(values: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     running = group.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
+    return counts.select(
         *keys,
         value,
         F.sum("_n").over(running).alias("_upto"),
         (F.sum("_n").over(running) - F.col("_n")).alias("_before"),
         F.ceil(F.sum("_n").over(group) * F.lit(q)).alias("_target"),
+        (F.sum(F.col(value) * F.col("_n")).over(group) / F.sum("_n").over(group)).alias("_mean"),
     )
-    return ranked.where(
-        (F.col("_upto") >= F.col("_target")) & (F.col("_before") < F.col("_target"))
-    ).select(*keys, F.col(value).alias(out))
+
+
+def _at_target(ranked: DataFrame) -> DataFrame:
+    return ranked.where((F.col("_upto") >= F.col("_target")) & (F.col("_before") < F.col("_target")))
+
+
+def lower_quantile(values: DataFrame, keys: list[str], value: str, q: float = 0.5,
+                   out: str = "quantile") -> DataFrame:
+    """Exact lower quantile per group: the value at 1-based rank ``ceil(q*n)``.
+
+    Works on counts per distinct value, so a group costs one row per distinct
+    value. The running count is a window over a group's distinct values.
+    """
+    return _at_target(_ranked_counts(values, keys, value, q)).select(*keys, F.col(value).alias(out))
+
+
+def mean_and_lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Mean and exact lower median per group, from one pass over the counts per distinct value."""
+    ranked = _at_target(_ranked_counts(values, keys, value, 0.5))
+    return ranked.select(*keys, F.col("_mean").alias("average_amount"), F.col(value).alias("median_amount"))
 
 
 def customer_amount_stats(rows: DataFrame, accuracy: int = CUSTOMER_MEDIAN_ACCURACY) -> DataFrame:
@@ -120,13 +132,10 @@ def global_amount_stats(rows: DataFrame, relative_error: float = GLOBAL_MEDIAN_R
 def customer_profile(rows: DataFrame) -> DataFrame:
     """Per customer: mean and exact lower median of valid amounts, and the
     modal terminal. A customer appears when it has either half."""
-    amounts = valid_amounts(rows, [CUSTOMER])
-    means = amounts.groupBy(CUSTOMER).agg(F.avg(AMOUNT).alias("average_amount"))
-    medians = lower_quantile(amounts, [CUSTOMER], AMOUNT, 0.5, "median_amount")
+    stats = mean_and_lower_median(valid_amounts(rows, [CUSTOMER]), [CUSTOMER], AMOUNT)
     modal = customer_modal_terminal(customer_terminal_counts(rows)).select(CUSTOMER, TERMINAL)
     return (
-        means.join(medians, CUSTOMER, "inner")
-        .join(modal, CUSTOMER, "full")
+        stats.join(modal, CUSTOMER, "full")
         .select(CUSTOMER, "average_amount", "median_amount", TERMINAL)
     )
 

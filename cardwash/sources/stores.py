@@ -52,14 +52,18 @@ def write_monthly(df: DataFrame, path: str, by_file: bool = False, replace_all:
     """Write clean rows partitioned by month (and by source file with ``by_file``).
 
     ``replace_all`` replaces the whole dataset; otherwise only the partitions
-    present in ``df`` are overwritten and all others keep their contents. A
-    rebalance on the partition columns keeps files near the advisory size
-    without sending a whole month to one task.
+    present in ``df`` are overwritten and all others keep their contents.
+
+    Months are few, so the monthly layout is written straight from the
+    producing tasks (each writes at most one file per month, after a local
+    sort) with no extra shuffle. The per-file layout of incremental batches
+    has many more partitions, so a rebalance on them first keeps files near
+    the advisory size without sending a whole partition to one task.
     """
     parts = [MONTH_COLUMN, SOURCE_FILE] if by_file else [MONTH_COLUMN]
+    out = df.hint("rebalance", *parts) if by_file else df
     (
-        df.hint("rebalance", *parts)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*parts)
         .parquet(path)
