@@ -271,8 +271,14 @@ def monthly_targets(joined: DataFrame, max_fpr: float = MAX_FPR, max_miss_rate:
     )
 
 
-def latency_percentiles(log: DataFrame, accuracy: int = 100) -> DataFrame:
-    """Per model version and day: requests, sketch p50/p95/p99 and exact max latency."""
+def latency_percentiles(log: DataFrame, rank_error: float = 0.01) -> DataFrame:
+    """Per model version and day: requests, sketch p50/p95/p99 and exact max latency.
+
+    Partial sketches are merged across tasks, and merging loosens the
+    per-sketch bound, so the sketch is built ten times finer than the rank
+    error it must keep (still a few thousand entries per group).
+    """
+    accuracy = int(round(10.0 / rank_error))
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     return (
         distinct_requests(log)

@@ -120,8 +120,12 @@ def customer_amount_stats(rows: DataFrame, accuracy: int = CUSTOMER_MEDIAN_ACCUR
 
 
 def global_amount_stats(rows: DataFrame, relative_error: float = GLOBAL_MEDIAN_RELATIVE_ERROR) -> DataFrame:
-    """One row: mean and sketch median of all valid amounts and their number."""
-    accuracy = int(round(1.0 / relative_error))
+    """One row: mean and sketch median of all valid amounts and their number.
+
+    The sketch is built ten times finer than the rank error it must keep, as
+    merging partial sketches across tasks loosens the per-sketch bound.
+    """
+    accuracy = int(round(10.0 / relative_error))
     return valid_amounts(rows, []).agg(
         F.avg(AMOUNT).alias("average_amount"),
         F.percentile_approx(AMOUNT, 0.5, accuracy).alias("median_amount"),

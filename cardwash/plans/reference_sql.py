@@ -350,3 +350,18 @@ CROSS JOIN fill_defaults d"""
 CLEAN_INCREMENTAL_SQL = _incremental_sql(batch_first=True)
 
 CLEAN_INCREMENTAL_HISTORY_ONLY_SQL = _incremental_sql(batch_first=False)
+
+REFRESH_PROFILE_STORE_SQL = f"""{CLEAN_CHAIN}
+SELECT coalesce(n.customer_id, h.customer_id) AS customer_id,
+       CASE WHEN n.customer_id IS NOT NULL THEN n.average_amount ELSE h.average_amount END AS average_amount,
+       CASE WHEN n.customer_id IS NOT NULL THEN n.median_amount ELSE h.median_amount END AS median_amount,
+       CASE WHEN n.customer_id IS NOT NULL THEN n.terminal_id ELSE h.terminal_id END AS terminal_id,
+       n.customer_id IS NOT NULL AS from_new
+FROM profile_history h FULL OUTER JOIN cprof n ON h.customer_id = n.customer_id"""
+
+# Populations behind the sketch statistics, for rank checks: the valid amounts
+# of the profile rows per customer, and the distinct requests' latencies.
+VALID_AMOUNTS_SQL = f"""{CLEAN_CHAIN} SELECT customer_id, tx_amount FROM amounts"""
+
+REQUEST_LATENCIES_SQL = """SELECT model_version, CAST("scored_at" AS DATE) AS day, latency_ms
+FROM (SELECT DISTINCT ON (request_id) * FROM prediction_log)"""
