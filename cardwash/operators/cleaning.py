@@ -62,15 +62,17 @@ def incremental_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_incremental(raw: DataFrame, history_customers: DataFrame, history_global: DataFrame,
-                      mode: str = BATCH_FIRST, with_sources: bool = False) -> DataFrame:
+                      mode: str = BATCH_FIRST, with_sources: bool = False,
+                      rows_input: DataFrame | None = None) -> DataFrame:
     """Fill an incremental batch.
 
     ``batch_first``: own value, batch customer, batch global, stored customer,
     stored global. ``history_only``: own value, stored customer, stored
     global; each output row then depends only on its input row, so any split
-    of the files into batches gives the same rows.
+    of the files into batches gives the same rows. ``rows_input`` may be a
+    materialised copy of :func:`incremental_rows`.
     """
-    rows = incremental_rows(raw)
+    rows = rows_input if rows_input is not None else incremental_rows(raw)
     sources: list[FillSource] = []
     if mode == BATCH_FIRST:
         sources += [customer_source("batch_customer", customer_profile(rows)),

@@ -21,10 +21,10 @@ from cardwash.operators import cleaning as chains
 from cardwash.operators import quality
 from cardwash.operators.impute import customer_source, fill_invalid, global_source
 from cardwash.schema import CLEAN_COLUMNS, CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFILE_SCHEMA, MONTH_COLUMN, SOURCE_FILE
-from cardwash.session import stage, work_dir
+from cardwash.session import work_dir
 from cardwash.sources.raw import raw_cells
-from cardwash.sources.stores import read_monthly, write_monthly, write_table
-from cardwash.sources.tables import RAW_TRANSACTIONS, read_table
+from cardwash.sources.stores import path_exists, read_monthly, storage_signature, write_monthly, write_table
+from cardwash.sources.tables import RAW_TRANSACTIONS, read_table, table_path
 
 # Default cutoffs of the time split: train before the first, validation up to
 # the second, test from the second on.
@@ -36,9 +36,26 @@ def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_cells(read_table(spark, data_dir, RAW_TRANSACTIONS))
 
 
+_STAGED: dict[tuple, tuple[str, DataFrame]] = {}
+
+
 def staged_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfilled training rows, staged once so profiles and fill share one deduplication."""
-    return stage(chains.profile_rows(raw_table(spark, data_dir)), "training-rows")
+    """Unfilled training rows, staged once so profiles and fill share one deduplication.
+
+    Within a session the staged table is reused by every report over the same
+    raw table, as long as the raw table is unchanged (same size, file count
+    and modification time) and the staged files are still there.
+    """
+    source = table_path(data_dir, RAW_TRANSACTIONS)
+    key = (spark.sparkContext.applicationId, source, storage_signature(spark, source))
+    hit = _STAGED.get(key)
+    if hit is not None and path_exists(spark, hit[0]):
+        return hit[1]
+    path = work_dir(spark, "training-rows")
+    chains.profile_rows(raw_table(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path)
+    _STAGED[key] = (path, rows)
+    return rows
 
 
 def clean_rows(spark: SparkSession, data_dir: str, with_sources: bool = False) -> DataFrame:

@@ -40,6 +40,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def storage_signature(spark: SparkSession, path: str) -> tuple:
+    """(bytes, files, modification time) of a file or folder, to tell whether it changed."""
+    fs, jpath = _fs(spark, path)
+    summary = fs.getContentSummary(jpath)
+    return int(summary.getLength()), int(summary.getFileCount()), int(fs.getFileStatus(jpath).getModificationTime())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)
@@ -110,7 +117,6 @@ def read_versioned(spark: SparkSession, table_dir: str, schema: T.StructType) ->
 def write_versioned(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next version of a versioned table; returns its path."""
     spark = df.sparkSession
-    fs, _ = _fs(spark, table_dir)
     taken = []
     for name in list_children(spark, table_dir):
         m = re.fullmatch(re.escape(VERSION_PREFIX) + r"(\d+)", name)
