@@ -3,8 +3,9 @@
 Each row's terminal (amount) is replaced by the first *valid* candidate of the
 chain: its own value, then each source in order. Customer sources are joined
 on ``customer_id`` (a left join, so NULL and unknown customers keep their
-rows); global sources are one-row tables read as scalar subqueries, so the
-plan stays lazy and nothing passes through the driver.
+rows); global sources are one-row tables, broadcast and joined on a constant
+key, so the plan stays lazy, each is computed once, and nothing passes
+through the driver.
 
 Customer profiles grow with the number of customers, so no broadcast is
 forced: adaptive execution picks a broadcast when the profile is small at run
@@ -80,8 +81,18 @@ def fill_invalid(rows: DataFrame, sources: list[FillSource], with_sources: bool
             terminal_candidates.append(F.col(t_name))
             amount_candidates.append(F.col(a_name))
         elif source.kind == "global":
-            terminal_candidates.append(source.table.select(F.col("most_freq_terminal").cast("bigint")).scalar())
-            amount_candidates.append(source.table.select(F.col("median_amount").cast("double")).scalar())
+            # A one-row table, broadcast and joined on a constant key: computed
+            # once, shipped once, and every row (NULL customers included) matches.
+            if "_fill_one" not in joined.columns:
+                joined = joined.withColumn("_fill_one", F.lit(1))
+            one_row = source.table.select(
+                F.lit(1).alias("_fill_one"),
+                F.col("most_freq_terminal").cast("bigint").alias(t_name),
+                F.col("median_amount").cast("double").alias(a_name),
+            ).limit(1)
+            joined = joined.join(F.broadcast(one_row), "_fill_one", "left")
+            terminal_candidates.append(F.col(t_name))
+            amount_candidates.append(F.col(a_name))
         else:
             raise ValueError(f"unknown fill source kind {source.kind!r}")
     terminal, terminal_from = _first_valid(terminal_candidates, valid_terminal)
