@@ -3,9 +3,9 @@
 Each row's terminal (amount) is replaced by the first *valid* candidate of the
 chain: its own value, then each source in order. Customer sources are joined
 on ``customer_id`` (a left join, so NULL and unknown customers keep their
-rows); global sources are one-row tables, broadcast and joined on a constant
-key, so the plan stays lazy, each is computed once, and nothing passes
-through the driver.
+rows); global sources are one-row tables whose two values are read once and
+inlined as constants (the reference job did the same with its pickled
+dictionary), so each is computed once and the fill stays a projection.
 
 Customer profiles grow with the number of customers, so no broadcast is
 forced: adaptive execution picks a broadcast when the profile is small at run
@@ -53,6 +53,20 @@ def global_source(name: str, table: DataFrame) -> FillSource:
     return FillSource(name, "global", table)
 
 
+def global_values(table: DataFrame) -> tuple[int | None, float | None]:
+    """The terminal and median of a one-row global profile (NULLs if it is empty).
+
+    The table is an aggregate of one row, so reading it on the driver moves
+    two numbers; the fill then inlines them as constants.
+    """
+    rows = table.select(F.col("most_freq_terminal").cast("bigint"), F.col("median_amount").cast("double")).limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("a global fill profile must have exactly one row")
+    if not rows:
+        return None, None
+    return rows[0][0], rows[0][1]
+
+
 def _first_valid(candidates: list[Column], valid) -> tuple[Column, Column]:
     value = F.coalesce(*[F.when(valid(c), c) for c in candidates])
     source = None
@@ -81,18 +95,9 @@ def fill_invalid(rows: DataFrame, sources: list[FillSource], with_sources: bool
             terminal_candidates.append(F.col(t_name))
             amount_candidates.append(F.col(a_name))
         elif source.kind == "global":
-            # A one-row table, broadcast and joined on a constant key: computed
-            # once, shipped once, and every row (NULL customers included) matches.
-            if "_fill_one" not in joined.columns:
-                joined = joined.withColumn("_fill_one", F.lit(1))
-            one_row = source.table.select(
-                F.lit(1).alias("_fill_one"),
-                F.col("most_freq_terminal").cast("bigint").alias(t_name),
-                F.col("median_amount").cast("double").alias(a_name),
-            ).limit(1)
-            joined = joined.join(F.broadcast(one_row), "_fill_one", "left")
-            terminal_candidates.append(F.col(t_name))
-            amount_candidates.append(F.col(a_name))
+            terminal_value, amount_value = global_values(source.table)
+            terminal_candidates.append(F.lit(terminal_value).cast("bigint"))
+            amount_candidates.append(F.lit(amount_value).cast("double"))
         else:
             raise ValueError(f"unknown fill source kind {source.kind!r}")
     terminal, terminal_from = _first_valid(terminal_candidates, valid_terminal)

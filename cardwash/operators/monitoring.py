@@ -28,8 +28,13 @@ CLIP = 1e-7
 
 
 def distinct_requests(log: DataFrame) -> DataFrame:
-    """One row per request id (log retries repeat whole rows)."""
-    return log.dropDuplicates(["request_id"])
+    """One row per request id.
+
+    Log retries repeat whole rows, so ``distinct`` removes them: a hash
+    aggregate on all columns with map-side combining, where keeping the
+    first row per id would sort the whole log.
+    """
+    return log.distinct()
 
 
 def latest_prediction(log: DataFrame) -> DataFrame:
@@ -312,9 +317,10 @@ def verdict_label(verdict: Column) -> Column:
 
 def latest_verdicts(feedback: DataFrame) -> DataFrame:
     """Per transaction: the winning clear verdict (latest, ties to larger
-    feedback id), when it came, and how many clear verdicts there were."""
+    feedback id), when it came, and how many clear verdicts there were.
+    Re-submitted forms repeat whole rows, so ``distinct`` counts them once."""
     counted = (
-        feedback.dropDuplicates(["feedback_id"])
+        feedback.distinct()
         .select("transaction_id", "feedback_id", "received_at", verdict_label(F.col("verdict")).alias("_label"))
         .where(F.col("_label").isNotNull())
     )
