@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwash.session import apply_job_settings
 
@@ -23,6 +25,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table. Jobs read through here, so the session gets the
-    settings they rely on (UTC wall clock, ANSI casts, adaptive execution)."""
+    settings they rely on (UTC wall clock, ANSI casts, adaptive execution).
+
+    Times stored without a zone (``TIMESTAMP_NTZ``) are read as ``TIMESTAMP``
+    under the session's UTC zone, so every job sees one timestamp type.
+    """
     apply_job_settings(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(*[
+        F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
