@@ -20,39 +20,41 @@ from pyspark.sql import functions as F
 # a fraction that is dropped. No trimming; anything else is NULL.
 TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2})(\.[0-9]+)?)?)?\z"
 
-_YEAR, _MONTH, _DAY, _HOUR, _MINUTE, _SECOND = 1, 2, 3, 5, 6, 8
+# Once the text has the accepted shape, its separators (space, colon, dot)
+# are mapped to "-" and a split on that one character gives year, month, day,
+# and then the clock fields that are present (a fraction comes last and is
+# ignored). A one-character split needs no regular expression per row.
+SEPARATORS = " :."
 
 
-def _field(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, TIMESTAMP_TEXT, group)
+def fields(text: Column) -> Column:
+    return F.split(F.translate(text, SEPARATORS, "-" * len(SEPARATORS)), "-")
 
 
-def _clock(text: Column, group: int) -> Column:
-    part = _field(text, group)
-    return F.when(part != "", part.try_cast("int")).otherwise(F.lit(0))
+def _part(parts: Column, i: int) -> Column:
+    return F.get(parts, i).try_cast("int")
 
 
-def clock_seconds(text: Column) -> Column:
-    """Seconds after midnight given by the clock fields (at most 99:99:99)."""
-    return _clock(text, _HOUR) * 3600 + _clock(text, _MINUTE) * 60 + _clock(text, _SECOND)
+def clock_seconds(parts: Column) -> Column:
+    """Seconds after midnight given by the clock fields (at most 99:99:99); absent fields are 0."""
+    return (
+        F.coalesce(_part(parts, 3), F.lit(0)) * 3600
+        + F.coalesce(_part(parts, 4), F.lit(0)) * 60
+        + F.coalesce(_part(parts, 5), F.lit(0))
+    )
 
 
-def calendar_midnight(text: Column) -> Column:
-    """Midnight (``TIMESTAMP_NTZ``) of the date part, NULL unless it is a real date."""
-    return F.try_make_timestamp_ntz(
-        _field(text, _YEAR).try_cast("int"),
-        _field(text, _MONTH).try_cast("int"),
-        _field(text, _DAY).try_cast("int"),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
+def calendar_midnight(parts: Column) -> Column:
+    """Midnight (``TIMESTAMP_NTZ``) of the date fields, NULL unless they form a real date."""
+    return F.try_make_timestamp_ntz(_part(parts, 0), _part(parts, 1), _part(parts, 2), F.lit(0), F.lit(0), F.lit(0))
 
 
 def repair_timestamp_ntz(text: Column) -> Column:
     """Repaired wall-clock time as ``TIMESTAMP_NTZ``; NULL for malformed text."""
-    midnight = calendar_midnight(text)
-    return F.when(text.rlike(TIMESTAMP_TEXT), F.timestamp_add("SECOND", clock_seconds(text), midnight))
+    parts = fields(text)
+    return F.when(
+        text.rlike(TIMESTAMP_TEXT), F.timestamp_add("SECOND", clock_seconds(parts), calendar_midnight(parts))
+    )
 
 
 def repair_timestamp(text: Column) -> Column:

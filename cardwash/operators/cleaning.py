@@ -12,7 +12,7 @@ from cardwash.functions.timestamps import month_key
 from cardwash.operators.impute import FillSource, customer_source, fill_invalid, global_source
 from cardwash.operators.profiles import customer_profile, global_profile
 from cardwash.operators.quality import cast_to_schema, dedup_rows, training_rows, with_repaired_time
-from cardwash.schema import CLEAN_COLUMNS, DATA_COLUMNS, MONTH_COLUMN, SOURCE_FILE
+from cardwash.schema import CLEAN_COLUMNS, MONTH_COLUMN, SOURCE_FILE
 
 BATCH_FIRST = "batch_first"
 HISTORY_ONLY = "history_only"
@@ -88,7 +88,6 @@ def clean_incremental(raw: DataFrame, history_customers: DataFrame, history_glob
 
 __all__ = [
     "BATCH_FIRST",
-    "DATA_COLUMNS",
     "HISTORY_ONLY",
     "TrainingClean",
     "clean_incremental",

@@ -24,7 +24,7 @@ from cardwash.schema import CLEAN_COLUMNS, CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFI
 from cardwash.session import work_dir
 from cardwash.sources.raw import raw_cells
 from cardwash.sources.stores import path_exists, read_monthly, storage_signature, write_monthly, write_table
-from cardwash.sources.tables import RAW_TRANSACTIONS, read_table, table_path
+from cardwash.sources.tables import RAW_TRANSACTIONS, read_table, spread, table_path
 
 # Default cutoffs of the time split: train before the first, validation up to
 # the second, test from the second on.
@@ -33,7 +33,8 @@ VALID_END = "2023-08-01 00:00:00"
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_cells(read_table(spark, data_dir, RAW_TRANSACTIONS))
+    """The stored raw cells, spread over the cores when the table is one small file."""
+    return spread(raw_cells(read_table(spark, data_dir, RAW_TRANSACTIONS)))
 
 
 _STAGED: dict[tuple, tuple[str, DataFrame]] = {}

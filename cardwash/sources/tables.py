@@ -38,3 +38,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
         for f in df.schema.fields
     ])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session's parallelism.
+
+    A small table stored as one file (one row group) is read by one task, so
+    parsing its text would run on one core. Large inputs have many splits and
+    are returned as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
