@@ -5,14 +5,15 @@ All statistics start from map-side combined aggregates: counts per
 all rows therefore costs one row per distinct terminal or amount after the
 first aggregation, never its raw rows.
 
-Exact lower medians are found from the counts per distinct amount: a running
-count in amount order, and the first amount whose running count reaches
-``ceil(n/2)``. Approximate medians use Spark's quantile sketch.
+Exact lower medians are found in two levels from the counts per distinct
+amount: running counts over log-scale buckets locate the bucket that holds
+rank ``ceil(n/2)``, and running counts inside that bucket alone give the
+value. Approximate medians use Spark's quantile sketch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwash.functions.validity import valid_amount, valid_terminal
@@ -72,38 +73,68 @@ def global_modal_terminal(rows: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_counts(values: DataFrame, keys: list[str], value: str, q: float) -> DataFrame:
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+# Buckets per doubling of the value in the first level of the exact median:
+# a bucket spans about 1% of its value, and a group has at most a few
+# thousand buckets however many rows or distinct values it holds.
+BUCKETS_PER_OCTAVE = 64
+
+
+def _bucket(value: str) -> Column:
+    return F.floor(F.log2(F.col(value)) * F.lit(BUCKETS_PER_OCTAVE)).cast("int")
+
+
+def _cumulative(df: DataFrame, keys: list[str], order: str, count: str) -> DataFrame:
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = group.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(
-        *keys,
-        value,
-        F.sum("_n").over(running).alias("_upto"),
-        (F.sum("_n").over(running) - F.col("_n")).alias("_before"),
-        F.ceil(F.sum("_n").over(group) * F.lit(q)).alias("_target"),
-        (F.sum(F.col(value) * F.col("_n")).over(group) / F.sum("_n").over(group)).alias("_mean"),
+    running = group.orderBy(F.col(order).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(
+        "*",
+        F.sum(count).over(running).alias("_upto"),
+        (F.sum(count).over(running) - F.col(count)).alias("_before"),
     )
 
 
-def _at_target(ranked: DataFrame) -> DataFrame:
-    return ranked.where((F.col("_upto") >= F.col("_target")) & (F.col("_before") < F.col("_target")))
+def quantile_with_mean(values: DataFrame, keys: list[str], value: str, q: float = 0.5) -> DataFrame:
+    """Exact lower quantile (the value at 1-based rank ``ceil(q*n)``) and the
+    mean of positive ``value`` per group, in two levels.
+
+    Values are counted per (group, value) once, with map-side combining. The
+    first level sums those counts per (group, log-scale bucket) and finds, by a
+    running sum over the buckets, the bucket holding the target rank; the
+    second ranks only the distinct values inside that bucket. No task ever
+    orders all distinct values of a group, so a group holding a third of all
+    rows costs a few thousand bucket rows plus one narrow bucket.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", _bucket(value))
+    per_bucket = counts.groupBy(*keys, "_b").agg(
+        F.sum("_n").alias("_bn"), F.sum(F.col(value) * F.col("_n")).alias("_bs")
+    )
+    everything = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    ranked = _cumulative(per_bucket, keys, "_b", "_bn").select(
+        "*",
+        F.ceil(F.sum("_bn").over(everything) * F.lit(q)).alias("_target"),
+        (F.sum("_bs").over(everything) / F.sum("_bn").over(everything)).alias("_mean"),
+    )
+    target = ranked.where((F.col("_before") < F.col("_target")) & (F.col("_target") <= F.col("_upto"))).select(
+        *keys, "_b", (F.col("_target") - F.col("_before")).alias("_rank_in"), "_mean"
+    )
+    inside = counts.join(F.broadcast(target) if not keys else target, [*keys, "_b"], "inner")
+    picked = _cumulative(inside, keys, value, "_n").where(
+        (F.col("_before") < F.col("_rank_in")) & (F.col("_rank_in") <= F.col("_upto"))
+    )
+    return picked.select(*keys, F.col(value).alias("quantile"), F.col("_mean").alias("mean"))
 
 
 def lower_quantile(values: DataFrame, keys: list[str], value: str, q: float = 0.5,
                    out: str = "quantile") -> DataFrame:
-    """Exact lower quantile per group: the value at 1-based rank ``ceil(q*n)``.
-
-    Works on counts per distinct value, so a group costs one row per distinct
-    value. The running count is a window over a group's distinct values.
-    """
-    return _at_target(_ranked_counts(values, keys, value, q)).select(*keys, F.col(value).alias(out))
+    """Exact lower quantile per group of positive values (see :func:`quantile_with_mean`)."""
+    return quantile_with_mean(values, keys, value, q).select(*keys, F.col("quantile").alias(out))
 
 
 def mean_and_lower_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Mean and exact lower median per group, from one pass over the counts per distinct value."""
-    ranked = _at_target(_ranked_counts(values, keys, value, 0.5))
-    return ranked.select(*keys, F.col("_mean").alias("average_amount"), F.col(value).alias("median_amount"))
+    """Mean and exact lower median per group of positive values."""
+    return quantile_with_mean(values, keys, value, 0.5).select(
+        *keys, F.col("mean").alias("average_amount"), F.col("quantile").alias("median_amount")
+    )
 
 
 def customer_amount_stats(rows: DataFrame, accuracy: int = CUSTOMER_MEDIAN_ACCURACY) -> DataFrame:

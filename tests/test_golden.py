@@ -227,3 +227,34 @@ def test_auc_matches_brute_force_across_bucket_edges(spark):
     assert abs(got.roc_auc - pairs / (len(pos) * len(neg))) < 1e-9
     coarse = mon.auc_metrics(scored.withColumn("model_version", F.lit("m")), group="model_version").first()
     assert abs(coarse.roc_auc - got.roc_auc) < 1e-12
+
+
+def test_exact_median_against_brute_force(spark):
+    import math
+    import random
+
+    from cardwash.operators.profiles import quantile_with_mean
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):
+        group = 1 if i % 3 else rnd.randint(2, 40)
+        value = rnd.choice([0.01, 1.0, 1.0, 2.0 ** 10, 1024.0000001, 1e-300, 1e300, round(rnd.uniform(0.01, 500), 2)])
+        rows.append((group, value))
+    rows.append((99, 7.5))
+    df = spark.createDataFrame(rows, "g bigint, v double")
+    got = {r.g: (r.quantile, r.mean) for r in quantile_with_mean(df, ["g"], "v", 0.5).collect()}
+    groups: dict[int, list[float]] = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        vs.sort()
+        want = vs[math.ceil(len(vs) / 2) - 1]
+        assert got[g][0] == want, g
+        assert math.isclose(got[g][1], sum(vs) / len(vs), rel_tol=1e-9)
+    overall = sorted(v for _, v in rows)
+    one = quantile_with_mean(df, [], "v", 0.5).first()
+    assert one.quantile == overall[math.ceil(len(overall) / 2) - 1]
+    for q in (0.01, 0.9, 1.0):
+        r = quantile_with_mean(df, [], "v", q).first()
+        assert r.quantile == overall[math.ceil(q * len(overall)) - 1], q
