@@ -4,8 +4,8 @@ Each row's terminal (amount) is replaced by the first *valid* candidate of the
 chain: its own value, then each source in order. Customer sources are joined
 on ``customer_id`` (a left join, so NULL and unknown customers keep their
 rows); global sources are one-row tables whose two values are read once and
-inlined as constants (the reference job did the same with its pickled
-dictionary), so each is computed once and the fill stays a projection.
+inlined as constants, so each is computed once and the fill stays a
+projection.
 
 Customer profiles grow with the number of customers, so no broadcast is
 forced: adaptive execution picks a broadcast when the profile is small at run

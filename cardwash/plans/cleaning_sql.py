@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleaning reports return.
+"""SQL (DuckDB dialect) stating what the cleaning queries return.
 
 Each query runs over the stored tables registered as views under their own
 names (``raw_transactions``, ``prediction_log``, ...). They are independent

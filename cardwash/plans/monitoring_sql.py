@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the monitoring, feedback and feature reports.
+"""SQL (DuckDB dialect) for the monitoring, feedback and feature reports.
 
 Written from the definitions with plain single-node constructs (running sums
 with ``lag``, range windows over raw rows, a range join for snapshots), so
@@ -7,7 +7,7 @@ they check the distributed formulations of the Spark jobs.
 
 from __future__ import annotations
 
-from cardwash.plans.reference_sql import CLEAN_CHAIN
+from cardwash.plans.cleaning_sql import CLEAN_CHAIN
 
 LABELED_CTES = f"""{CLEAN_CHAIN},
 reqs AS (SELECT DISTINCT ON (request_id) * FROM prediction_log),

@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the final results of the stream jobs,
+"""SQL (DuckDB dialect) for the final results of the stream jobs,
 computed as plain batch queries over the topic archive."""
 
 from __future__ import annotations
 
-from cardwash.plans.reference_sql import _amount, _first_valid_amount, _first_valid_terminal, repaired_sql
+from cardwash.plans.cleaning_sql import _amount, _first_valid_amount, _first_valid_terminal, repaired_sql
 
 MESSAGES_CTE = """
 msgs AS (

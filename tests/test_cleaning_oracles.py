@@ -1,11 +1,11 @@
-"""Cleaning queries against their DuckDB reference SQL, on the sf0.01 and odd tables."""
+"""Cleaning queries against SQL stating what they return, run by DuckDB, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from cardwash.plans import cleaning, incremental, profiles
-from cardwash.plans import reference_sql as ref
+from cardwash.plans import cleaning_sql as ref
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck
 
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, name, query, sql):
+def test_matches_sql(spark, request, folder, name, query, sql):
     data_dir = request.getfixturevalue(folder)
     got_df = query(spark, data_dir)
     columns = got_df.columns
@@ -57,7 +57,7 @@ INCREMENTAL_CASES = [
 
 @pytest.mark.parametrize("name,query,sql", INCREMENTAL_CASES, ids=[c[0] for c in INCREMENTAL_CASES])
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
-def test_incremental_matches_reference_sql(spark, request, folder, name, query, sql):
+def test_incremental_matches_sql(spark, request, folder, name, query, sql):
     data_dir = request.getfixturevalue(folder)
     got_df = query(spark, data_dir)
     columns = got_df.columns

@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 
 from cardwash.plans import profiles, streams
-from cardwash.plans import reference_sql as ref
+from cardwash.plans import cleaning_sql as ref
 from cardwash.plans import streams_sql
 from cardwash.plans.monitoring import scoring_latency_percentiles
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
