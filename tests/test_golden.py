@@ -96,6 +96,7 @@ def _row(i, ts, customer, terminal, amount, fraud, scenario=None, file="raw/2019
     return (i, ts, customer, terminal, amount, "0", "0", fraud, scenario, file)
 
 
+# Made-up training rows for the test, each carrying one kind of dirt.
 GOLDEN_TRAINING = [
     _row("1", "2019-08-22 10:00:00", "1", "7", "10", "0"),
     _row("2", "2019-08-22 11:00:00", "1", "7", "20", "0"),

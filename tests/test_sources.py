@@ -19,6 +19,7 @@ def _write(path, lines):
 
 
 def test_raw_csv_reads_text_with_keys(spark, tmp_path):
+    # Made-up raw files for the test, with a stray header line and dirty cells.
     root = str(tmp_path / "bucket")
     _write(os.path.join(root, "raw", "2023-06-01_b000.csv"), [
         "1,2023-06-01 10:00:00,007,17,12.5,0,0,0,0\n",
