@@ -104,7 +104,8 @@ class TrainingOutputs:
 
 
 def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str, global_profile_dir: str,
-                     stage_dir: str | None = None, by_file: bool = False) -> TrainingOutputs:
+                     stage_dir: str | None = None, by_file: bool = False,
+                     staged_rows: DataFrame | None = None) -> TrainingOutputs:
     """Clean raw rows, store both profiles, and write the monthly dataset.
 
     The unfilled training rows are staged once as Parquet under the
@@ -112,12 +113,16 @@ def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str
     reads them all, so the raw text is parsed and deduplicated once, and the
     lineage is cut before the joins. Profiles are written first and the fill
     reads the stored copies, so what later batches fill from is exactly what
-    this run used. The dataset is replaced as a whole.
+    this run used. The dataset is replaced as a whole. ``staged_rows`` may
+    pass an already staged copy of the unfilled training rows.
     """
     spark = raw.sparkSession
-    stage = stage_dir or work_dir(spark, "training-rows")
-    chains.profile_rows(raw).write.mode("overwrite").parquet(stage)
-    rows = spark.read.parquet(stage)
+    if staged_rows is not None:
+        rows = staged_rows
+    else:
+        stage = stage_dir or work_dir(spark, "training-rows")
+        chains.profile_rows(raw).write.mode("overwrite").parquet(stage)
+        rows = spark.read.parquet(stage)
     fitted = chains.clean_training(raw, profile_input=rows)
     write_table(fitted.customer_profile.select(*CUSTOMER_PROFILE_SCHEMA.fieldNames()), customer_profile_dir)
     write_table(fitted.global_profile.select(*GLOBAL_PROFILE_SCHEMA.fieldNames()).coalesce(1), global_profile_dir)
@@ -138,7 +143,7 @@ def clean_training(spark: SparkSession, data_dir: str, output_dir: str | None =
         os.path.join(root, "clean"),
         os.path.join(root, "customer_profile"),
         os.path.join(root, "global_profile"),
-        stage_dir=os.path.join(root, "_stage"),
+        staged_rows=staged_profile_rows(spark, data_dir),
     )
     return read_monthly(spark, outputs.dataset)
 
