@@ -37,11 +37,16 @@ NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 WHOLE_DECIMAL = r"^DECIMAL\([0-9]+,0\)$"
 
 
-def read_topic(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None) -> DataFrame:
-    """Stream of topic records, from Kafka (``kafka_options``) or from files at ``source``."""
+def read_topic(spark: SparkSession, source: str | None = None, kafka_options: dict | None = None,
+               files_per_batch: int | None = None) -> DataFrame:
+    """Stream of topic records, from Kafka (``kafka_options``) or from files at
+    ``source`` (``files_per_batch`` caps the files read per micro-batch)."""
     if kafka_options:
         return spark.readStream.format("kafka").options(**kafka_options).load()
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(source)
+    reader = spark.readStream.schema(RECORD_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def value_text(value: Column) -> Column:

@@ -73,3 +73,35 @@ def test_latency_percentiles_within_rank_error(spark, sf_small):
         assert r.requests == len(values) and r.max_ms == values[-1]
         for q, v in [(0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)]:
             assert _rank_ok(values, v, q, 0.01), (r, q)
+
+
+def test_stream_over_many_batches_with_restart_equals_one_batch(spark, sf_tiny, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cardwash.plans.streams import _history
+    from cardwash.sources.tables import TX_MESSAGES, read_table
+    from cardwash.streaming import jobs
+    from cardwash.streaming.topic import read_topic
+
+    whole = rows_of_spark(streams.stream_clean(spark, sf_tiny, root=str(tmp_path / "one")))
+    # The archive is split into four files by offset, so copies of one message
+    # can land in different files and so in different micro-batches.
+    records = read_table(spark, sf_tiny, TX_MESSAGES)
+    ranked = records.withColumn(
+        "_part", F.when(F.col("offset") % 4 == 0, F.lit(0)).otherwise((F.col("offset") % 3) + 1)
+    )
+    folder = str(tmp_path / "topic")
+    for part in range(4):
+        ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"f{part}"))
+    customers, overall = _history(spark, sf_tiny)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    glob = os.path.join(folder, "f*", "*.parquet")
+    query = jobs.start_clean_stream(read_topic(spark, glob, files_per_batch=2), customers, overall, sink, checkpoint)
+    query.awaitTermination()
+    # A restart from the same checkpoint finds nothing new and keeps the result.
+    jobs.start_clean_stream(read_topic(spark, glob, files_per_batch=1), customers, overall, sink, checkpoint).awaitTermination()
+    batches = [n for n in os.listdir(os.path.join(sink, "clean")) if n.startswith("batch=")]
+    assert len(batches) >= 2
+    assert rows_of_spark(jobs.read_clean(spark, sink)) == whole
