@@ -63,12 +63,37 @@ def clean_updates(updates: DataFrame, history_customers: DataFrame, history_glob
     return filled.withColumn("month_year", month_key(F.col("tx_datetime")))
 
 
+def first_copies_within(parsed: DataFrame, horizon: str) -> DataFrame:
+    """Bounded-state variant of :func:`earliest_copies`: the first copy of each
+    transaction id to arrive, remembered for ``horizon`` past the watermark.
+
+    On Kafka, copies of a message share its key and so its partition, where
+    arrival follows offsets and create times, so the first copy to arrive is
+    the earliest. A copy arriving after the horizon is written again, and the
+    keyed read still keeps the earliest row. A message whose own create time
+    is already behind the watermark counts as late and is dropped, so the
+    horizon must exceed the spread of create times across partitions.
+    """
+    usable = parsed.where(F.col("usable")).withWatermark("timestamp", horizon)
+    firsts = usable.dropDuplicatesWithinWatermark(["transaction_id"])
+    return firsts.select("transaction_id", F.struct("timestamp", "partition", "offset", *PAYLOAD).alias("_first"))
+
+
 def start_clean_stream(records: DataFrame, history_customers: DataFrame, history_global: DataFrame,
                        sink_dir: str, checkpoint_dir: str,
                        on_batch: Callable[[DataFrame, int], None] | None = None,
-                       available_now: bool = True):
-    """Start the cleaning stream; ``on_batch(rows, batch_id)`` may score each batch."""
-    updates = earliest_copies(parse_records(records))
+                       available_now: bool = True, dedup_horizon: str | None = None):
+    """Start the cleaning stream; ``on_batch(rows, batch_id)`` may score each batch.
+
+    By default deduplication keeps one state row per transaction id forever
+    (exact whatever the arrival order); with ``dedup_horizon`` (say "48
+    hours") state is dropped once the watermark passes it.
+    """
+    parsed = parse_records(records)
+    if dedup_horizon:
+        updates, mode = first_copies_within(parsed, dedup_horizon), "append"
+    else:
+        updates, mode = earliest_copies(parsed), "update"
     clean_dir = os.path.join(sink_dir, "clean")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +103,7 @@ def start_clean_stream(records: DataFrame, history_customers: DataFrame, history
             on_batch(rows, batch_id)
 
     writer = (
-        updates.writeStream.outputMode("update")
+        updates.writeStream.outputMode(mode)
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"clean-{os.path.basename(sink_dir)}")

@@ -105,3 +105,19 @@ def test_stream_over_many_batches_with_restart_equals_one_batch(spark, sf_tiny,
     batches = [n for n in os.listdir(os.path.join(sink, "clean")) if n.startswith("batch=")]
     assert len(batches) >= 2
     assert rows_of_spark(jobs.read_clean(spark, sink)) == whole
+
+
+def test_bounded_state_dedup_matches_exact(spark, sf_small, tmp_path):
+    import os
+
+    from cardwash.plans.streams import _history, topic_records
+    from cardwash.streaming import jobs
+
+    customers, overall = _history(spark, sf_small)
+    sink = str(tmp_path / "sink")
+    query = jobs.start_clean_stream(topic_records(spark, sf_small), customers, overall, sink,
+                                    os.path.join(str(tmp_path), "checkpoint"), dedup_horizon="48 hours")
+    query.awaitTermination()
+    got = rows_of_spark(jobs.read_clean(spark, sink))
+    want = rows_of_duck(duck(sf_small), streams_sql.STREAM_CLEAN_SQL, jobs.CLEAN_COLUMNS)
+    assert_same_rows(got, want)
