@@ -4,6 +4,7 @@ computed as plain batch queries over the topic archive."""
 from __future__ import annotations
 
 from cardwash.plans.cleaning_sql import _amount, _first_valid_amount, _first_valid_terminal, repaired_sql
+from cardwash.plans.monitoring_sql import SNAPSHOT_CTES
 
 MESSAGES_CTE = """
 msgs AS (
@@ -27,7 +28,7 @@ def _json_int(field: str) -> str:
 
 _AMOUNT_TEXT = _amount("json_extract_string(txt, '$.tx_amount')")
 
-STREAM_CLEAN_SQL = f"""WITH {MESSAGES_CTE},
+STREAM_CLEAN_CTES = f"""{MESSAGES_CTE},
 parsed AS (
   SELECT TRY_CAST(json_extract(txt, '$.transaction_id') AS BIGINT) AS transaction_id,
          "timestamp" AS received_at, "partition", "offset",
@@ -44,12 +45,29 @@ firsts AS (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, "partition", "offset") AS rn
     FROM parsed) WHERE rn = 1
 ),
-repaired AS (SELECT *, {repaired_sql('dt_text')} AS tx_datetime FROM firsts)
+repaired AS (SELECT *, {repaired_sql('dt_text')} AS tx_datetime FROM firsts),
+live AS (
 SELECT p.transaction_id, p.tx_datetime, p.customer_id,
        {_first_valid_terminal('p.terminal_id', 'h.terminal_id', 'd.most_freq_terminal')} AS terminal_id,
        {_first_valid_amount('p.tx_amount', 'h.median_amount', 'd.median_amount')} AS tx_amount,
        p.received_at, strftime(p.tx_datetime, '%Y-%m') AS month_year
-FROM repaired p LEFT JOIN profile_history h ON p.customer_id = h.customer_id CROSS JOIN fill_defaults d"""
+FROM repaired p LEFT JOIN profile_history h ON p.customer_id = h.customer_id CROSS JOIN fill_defaults d
+)"""
+
+STREAM_CLEAN_SQL = f"WITH {STREAM_CLEAN_CTES} SELECT * FROM live"
+
+STREAM_FEATURE_LOOKUP_SQL = f"""{SNAPSHOT_CTES},{STREAM_CLEAN_CTES},
+keyed AS (
+  SELECT l.transaction_id, l.customer_id,
+         (SELECT max(as_of) FROM snap WHERE as_of <= coalesce(l.tx_datetime, l.received_at)) AS snapshot_as_of
+  FROM live l
+)
+SELECT k.transaction_id, k.customer_id, k.snapshot_as_of,
+       CASE WHEN k.customer_id IS NOT NULL AND k.snapshot_as_of IS NOT NULL THEN coalesce(s.count_7d, 0) END AS count_7d,
+       CASE WHEN k.customer_id IS NOT NULL AND k.snapshot_as_of IS NOT NULL THEN s.mean_amount_7d END AS mean_amount_7d,
+       CASE WHEN k.customer_id IS NOT NULL AND k.snapshot_as_of IS NOT NULL THEN coalesce(s.count_30d, 0) END AS count_30d,
+       CASE WHEN k.customer_id IS NOT NULL AND k.snapshot_as_of IS NOT NULL THEN s.mean_amount_30d END AS mean_amount_30d
+FROM keyed k LEFT JOIN snapshots s ON s.as_of = k.snapshot_as_of AND s.customer_id = k.customer_id"""
 
 STREAM_QUARANTINE_SQL = f"""WITH {MESSAGES_CTE}
 SELECT topic, "partition" AS partition, "offset" AS offset, "timestamp" AS timestamp, raw_text AS value_text

@@ -20,6 +20,7 @@ STREAM_CASES = [
     ("stream_clean", streams.stream_clean, streams_sql.STREAM_CLEAN_SQL),
     ("stream_quarantine", streams.stream_quarantine, streams_sql.STREAM_QUARANTINE_SQL),
     ("stream_peak_rate", streams.stream_peak_rate, streams_sql.STREAM_PEAK_RATE_SQL),
+    ("stream_feature_lookup", streams.stream_feature_lookup, streams_sql.STREAM_FEATURE_LOOKUP_SQL),
     ("refresh_profile_store", profiles.refresh_profile_store, ref.REFRESH_PROFILE_STORE_SQL),
 ]
 
