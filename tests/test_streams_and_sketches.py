@@ -122,3 +122,22 @@ def test_bounded_state_dedup_matches_exact(spark, sf_small, tmp_path):
     got = rows_of_spark(jobs.read_clean(spark, sink))
     want = rows_of_duck(duck(sf_small), streams_sql.STREAM_CLEAN_SQL, jobs.CLEAN_COLUMNS)
     assert_same_rows(got, want)
+
+
+def test_stream_score_decisions_and_restart(spark, sf_tiny, tmp_path):
+    import os
+
+    root = str(tmp_path / "score")
+    first = streams.stream_score(spark, sf_tiny, root=root)
+    rows = first.collect()
+    cleaned = streams.stream_clean(spark, sf_tiny, root=str(tmp_path / "clean"))
+    assert sorted(r.transaction_id for r in rows) == sorted(r.transaction_id for r in cleaned.collect())
+    assert all(0.0 <= r.score <= 1.0 and r.decision == int(r.score >= r.threshold) for r in rows)
+    assert {r.model_version for r in rows} == {streams.STREAM_VERSION}
+    outgoing = spark.read.parquet(os.path.join(root, "outgoing")).collect()
+    assert {int(r.key) for r in outgoing} == {r.transaction_id for r in rows}
+    log = spark.read.parquet(os.path.join(root, "prediction_log"))
+    assert log.select("model_version").distinct().count() == 1 and log.count() == len(rows)
+    # Restarting from the checkpoint finds nothing new and emits no other decision.
+    again = streams.stream_score(spark, sf_tiny, root=root).collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in rows)
