@@ -34,3 +34,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.Re
         rows = max(1, int(batch.num_rows * SLICE_BYTES / max(1, batch.column(column).nbytes)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+
+
+def let(value: Column, then) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def bounded_labels(labels: DataFrame, label: str, max_rows: int, id_column: str = "doc_id") -> DataFrame:
+    """``(label_id, label)`` of about ``max_rows`` labelled rows at most, for broadcasting.
+
+    All rows are taken while they fit; beyond that, an even share picked by a hash of
+    the id, so the same rows come each time. A repeated id counts once, with its
+    largest label; rows without an id or a label are left out.
+    """
+    known = labels.where(F.col(id_column).isNotNull() & F.col(label).isNotNull())
+    share = max_rows / max(1, known.count())
+    if share < 1:
+        known = known.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return known.groupBy(F.col(id_column).alias("label_id")).agg(F.max(label).alias("label"))

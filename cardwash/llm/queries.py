@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, token_files
+from cardwash.llm import bpe, quality, secrets, token_files
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -42,3 +42,25 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_rows(spark, data_dir, "documents")
     files = token_files.write_token_files(docs, folder, tokenizer_file(), end_id=END_OF_DOCUMENT)
     return token_files.read_token_files(files, folder, checksums=True)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether the learned quality rules keep it."""
+    docs = read_rows(spark, data_dir, "documents")
+    rules = quality.fit_quality_rules(docs, read_rows(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judge_documents(docs.select("doc_id", "text"), rules)
+    return judged.select("doc_id", *[f"quality_stats.{c}" for c in counts], "base_failed", "kept", "rejected_by")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each fixed kind, and the places of all."""
+    docs = read_rows(spark, data_dir, "documents")
+    scanned = secrets.scan_secrets(docs.select("doc_id", "text"), secrets.train_models(secrets.labelled_samples(docs)))
+    count = lambda kind: F.size(F.filter("base_spans", lambda x: x["kind"] == secrets.KINDS.index(kind))).cast("long")
+    return scanned.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(secrets.span_list("base_spans"), 256).alias("base_sha256"),
+        secrets.span_list("secret_spans").alias("spans"),
+    )
