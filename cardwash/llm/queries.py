@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, quality, secrets, token_files
+from cardwash.llm import bpe, mixing, quality, secrets, token_files
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -64,3 +64,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secrets.span_list("base_spans"), 256).alias("base_sha256"),
         secrets.span_list("secret_spans").alias("spans"),
     )
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in the mixture of sources at their target shares."""
+    docs = read_rows(spark, data_dir, "documents")
+    return mixing.mix_sources(docs).select("doc_id", "source", "mix.*")
