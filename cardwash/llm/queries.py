@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, mixing, quality, secrets, token_files
+from cardwash.llm import bpe, mixing, quality, secrets, token_files, toxicity
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -70,3 +70,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in the mixture of sources at their target shares."""
     docs = read_rows(spark, data_dir, "documents")
     return mixing.mix_sources(docs).select("doc_id", "source", "mix.*")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two thirds of the labels."""
+    docs = read_rows(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_rows(spark, data_dir, "labels").where(~toxicity.held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
