@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, mixing, quality, secrets, token_files, toxicity
+from cardwash.llm import bpe, html_text, mixing, quality, secrets, token_files, toxicity
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -78,3 +78,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_rows(spark, data_dir, "labels").where(~toxicity.held_out()))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    extracted = html_text.extract_main_text(read_rows(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
