@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, html_text, mixing, quality, secrets, simhash, token_files, toxicity
+from cardwash.llm import bpe, embeddings, html_text, mixing, quality, secrets, simhash, token_files, toxicity
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -90,3 +90,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_rows(spark, data_dir, "documents"))
     return found.select("doc_id", simhash.hex_fingerprint(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.similar_vectors(read_rows(spark, data_dir, "embeddings"))
