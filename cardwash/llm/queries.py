@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, embeddings, html_text, mixing, quality, secrets, simhash, token_files, toxicity
+from cardwash.llm import bpe, embeddings, html_text, mixing, passages, quality, secrets, simhash, token_files, toxicity
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -95,3 +95,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embeddings.similar_vectors(read_rows(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that documents share with others."""
+    return passages.shared_passages(read_rows(spark, data_dir, "documents"))
