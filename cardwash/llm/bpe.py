@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,10 +26,6 @@ from cardwash.llm.word_cache import PieceCache
 #: Places in a pre-token take this many bits of a queue entry.
 PLACE_BITS = 40
 PLACE_MASK = (1 << PLACE_BITS) - 1
-#: Words that a worker remembers, besides the pieces they occur in.
-MAX_WORDS = 500_000
-#: Letters that every version of Unicode knows, then ASCII marks: the tokeniser splits between the two.
-SIMPLE_PIECE = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -53,9 +48,6 @@ class BytePairTokenizer:
         special = {t["content"]: t["id"] for t in parsed.get("added_tokens", [])}
         self._split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
         alphabet = byte_alphabet()
-        self._letters = {b: c for c, b in alphabet.items()}
-        self._mapped = str.maketrans({" ": self._letters[32]})
-        self._words: dict[str, bytes] = {}
         self._cache = PieceCache(self._encode_pieces, special)
         size = max([*self.vocab.values(), *special.values()], default=-1) + 1
         self._strings = [b""] * size
@@ -89,23 +81,8 @@ class BytePairTokenizer:
                 push(queue, rank << PLACE_BITS | h)
         return b"".join([self._id_bytes[s] for s in symbols if s is not None])
 
-    def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = self.merge_word(word)
-            if len(self._words) < MAX_WORDS and len(word) < 64:
-                self._words[word] = ids
-        return ids
-
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        out = []
-        for piece in pieces:
-            if m := SIMPLE_PIECE.fullmatch(piece):  # most pieces: a word, perhaps with marks after it
-                words = [x.translate(self._mapped) if x.isascii() else "".join(map(self._letters.__getitem__, x.encode())) for x in m.groups() if x]
-            else:
-                words = [word for word, _ in self._split.pre_tokenize_str(piece)]
-            out.append(b"".join(map(self._word, words)))
-        return out
+        return [b"".join([self.merge_word(word) for word, _ in self._split.pre_tokenize_str(piece)]) for piece in pieces]
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(self._cache.encode(text), "<i4")

@@ -10,6 +10,7 @@ wants one document reads the tail and decompresses one frame.
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 import zlib
@@ -121,6 +122,7 @@ def _open(uri: str):
 
 @lru_cache(maxsize=2)
 def _encoder(spec: str) -> PieceCache:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks fill the cores already; idle threads would only spin
     model = Tokenizer.from_str(spec)
     model.no_truncation()
     model.no_padding()

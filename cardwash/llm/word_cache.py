@@ -9,10 +9,14 @@ most pieces are found in a dictionary and only new ones reach the tokeniser.
 from __future__ import annotations
 
 import re
+from collections import ChainMap
 from collections.abc import Callable
 
 # A space with white space on both sides: cutting before it would split a token.
 INNER_SPACE = re.compile(r"\s \s")
+# Most pieces: a word, perhaps with marks after it. The tokeniser splits between letters and marks; the letters
+# here are those that every version of Unicode knows.
+WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 class PieceCache:
@@ -30,6 +34,7 @@ class PieceCache:
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self._known: dict[str, bytes] = {}  # pieces after a space
         self._heads: dict[str, bytes] = {}  # pieces that begin a line
+        self._parts: dict[str, bytes] = {}  # words and marks, with the space before them
         self._break = encode_pieces(["\n"])[0]
         self._max = max_pieces
 
@@ -55,14 +60,26 @@ class PieceCache:
             loose = {p for p in new if not p or p[0].isspace()}
             if loose and INNER_SPACE.search(text):
                 return self._encode([text])[0]
-            fresh = dict(zip(new, self._encode([" " + p for p in new])))
+            fresh = dict(zip(new, self._pieces([" " + p for p in new])))
             found = [fresh[p] if ids is None else ids for p, ids in zip(rest, found)]
             self._keep(self._known, {p: ids for p, ids in fresh.items() if p not in loose})
         if first and (head := self._heads.get(first)) is None:
-            head = self._encode([first])[0]
+            head = self._pieces([first])[0]
             self._keep(self._heads, {first: head})
         return (head if first else b"") + b"".join(found)
 
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces part by part, as a word often comes with several marks."""
+        split = [[x for x in m.groups() if x] if (m := WORD_AND_MARKS.fullmatch(p)) else [p] for p in pieces]
+        known = self._parts
+        new = list({x for parts in split for x in parts if x not in known})
+        if new:
+            fresh = dict(zip(new, self._encode(new)))
+            if len(known) < self._max:
+                known.update((x, ids) for x, ids in fresh.items() if len(x) < 64)
+            known = ChainMap(known, fresh)
+        return [b"".join([known[x] for x in parts]) for parts in split]
+
     def _keep(self, where: dict[str, bytes], pieces: dict[str, bytes]) -> None:
         if len(self._known) + len(self._heads) < self._max:
             where.update((p, ids) for p, ids in pieces.items() if len(p) < 64)
