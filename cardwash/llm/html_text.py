@@ -122,7 +122,7 @@ class Page:
 
     def text_in(self, path: str) -> str:
         """Blocks inside the elements with this path, without those aside from the article."""
-        inside = [False]
+        inside = [path == ""]  # a page without containers is one itself
         for parent, own in zip(self.parent[1:], self.path[1:]):
             inside.append(inside[parent] or own == path)
         return "\n".join(text for element, text, _ in self.blocks if inside[element] and not self.aside[element])

@@ -63,7 +63,7 @@ def train_models(samples: DataFrame) -> list[float]:
 
     ``samples`` has ``value`` and ``is_random``. Entry ``a * WIDTH + b`` is the log of the
     probability that ``b`` follows ``a`` in random strings over that in ordinary ones. The
-    driver gets one count per pair and label. Pairs seen in neither have ratio 0.
+    driver gets one count per pair and label. Without samples of both kinds all ratios are 0.
     """
     pairs = samples.where(F.length("value") > 1).select("is_random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("value") - 1),
@@ -76,14 +76,16 @@ def train_models(samples: DataFrame) -> list[float]:
         return [0.0] * WIDTH**2
     # Marks join the words of an identifier and say nothing about the words.
     alnum = [chr(ord(FIRST_CHAR) + i).isalnum() for i in range(WIDTH)]
-    ratios = []
-    for a in range(WIDTH):
-        rows = {k: t[a * WIDTH : (a + 1) * WIDTH] for k, t in tables.items()}
-        sums = {k: sum(r) + 0.5 * WIDTH for k, r in rows.items()}
-        ratios += [
-            log((x + 0.5) / sums[True]) - log((y + 0.5) / sums[False]) if (x or y) and alnum[a] and alnum[b] else 0.0
-            for b, (x, y) in enumerate(zip(rows[True], rows[False]))
-        ]
+
+    def logs(counts: list[float]) -> list[float]:
+        """Log-probability of each pair's second character; rare first characters lean on how common the second is."""
+        total = sum(counts) + 0.5 * WIDTH
+        share = [(sum(counts[b::WIDTH]) + 0.5) / total for b in range(WIDTH)]
+        rows = [counts[a * WIDTH : (a + 1) * WIDTH] for a in range(WIDTH)]
+        return [log((n + 5 * share[b]) / (sum(row) + 5)) for row in rows for b, n in enumerate(row)]
+
+    ratios = [x - y for x, y in zip(logs(tables[True]), logs(tables[False]))]
+    ratios = [r if alnum[i // WIDTH] and alnum[i % WIDTH] else 0.0 for i, r in enumerate(ratios)]
     return ratios
 
 
