@@ -25,5 +25,6 @@ def invalid_amount(c: Column) -> Column:
 
 
 def cents(c: Column) -> Column:
-    """Amount rounded half up to cents, as an exact decimal for sums."""
-    return F.round(c, 2).try_cast("decimal(18,2)")
+    """Amount rounded half up to cents, as an exact decimal for sums. NaN gives NULL;
+    an amount too large for 26 digits before the point is an error, never left out."""
+    return F.when(~F.isnan(c), F.round(c, 2).cast("decimal(28,2)"))

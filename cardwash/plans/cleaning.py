@@ -104,7 +104,7 @@ class TrainingOutputs:
 
 
 def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str, global_profile_dir: str,
-                     stage_dir: str | None = None, by_file: bool = False,
+                     stage_dir: str | None = None, by_file: bool = True,
                      staged_rows: DataFrame | None = None) -> TrainingOutputs:
     """Clean raw rows, store both profiles, and write the monthly dataset.
 
@@ -113,7 +113,8 @@ def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str
     reads them all, so the raw text is parsed and deduplicated once, and the
     lineage is cut before the joins. Profiles are written first and the fill
     reads the stored copies, so what later batches fill from is exactly what
-    this run used. The dataset is replaced as a whole. ``staged_rows`` may
+    this run used. The dataset is replaced as a whole, in
+    the layout that incremental runs add to (``by_file``). ``staged_rows`` may
     pass an already staged copy of the unfilled training rows.
     """
     spark = raw.sparkSession
@@ -145,7 +146,7 @@ def clean_training(spark: SparkSession, data_dir: str, output_dir: str | None =
         os.path.join(root, "global_profile"),
         staged_rows=staged_profile_rows(spark, data_dir),
     )
-    return read_monthly(spark, outputs.dataset)
+    return read_monthly(spark, outputs.dataset, by_file=True).select(*CLEAN_COLUMNS)
 
 
 # --- reports over cleaned rows ------------------------------------------------------

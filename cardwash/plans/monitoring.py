@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwash.operators import monitoring as mon
@@ -95,7 +96,8 @@ def upsert_labels(spark: SparkSession, table_dir: str, merged: DataFrame) -> Dat
     the same feedback writes an equal table.
     """
     current = read_versioned(spark, table_dir, LABEL_TABLE_SCHEMA)
-    kept = current.join(merged.select("transaction_id"), "transaction_id", "left_anti")
+    new = merged.select(F.col("transaction_id").alias("_id"))
+    kept = current.join(new, current.transaction_id.eqNullSafe(new["_id"]), "left_anti")  # also rows without an id
     table = kept.unionByName(merged.select(*LABEL_TABLE_SCHEMA.fieldNames()))
     path = write_versioned(table, table_dir)
     return spark.read.schema(LABEL_TABLE_SCHEMA).parquet(path)

@@ -3,8 +3,8 @@
 Jobs never pick a machine-local folder on a cluster: scratch tables, staged
 profiles and default job outputs live under the checkpoint directory that the
 cluster names (``spark.checkpoint.dir`` / ``SparkContext.setCheckpointDir``).
-Only when a session has none, as in local runs and tests, a fresh temporary
-folder is made and set as the checkpoint directory.
+Only a local session that has none, as in tests, gets a fresh temporary folder;
+on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -54,6 +54,11 @@ def apply_job_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def is_local(master: str) -> bool:
+    """Whether driver and executors are one process and so share the machine's folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; a fresh temporary one only when none is set."""
     sc = spark.sparkContext
@@ -62,6 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not is_local(sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="cardwash-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -76,7 +76,7 @@ def decision_writer(snapshots: DataFrame, model: PipelineModel, version: str, th
         identity = F.concat_ws("|", F.lit(version), F.col("transaction_id").cast("string"),
                                F.col("received_at").cast("string"))
         scored.select(
-            F.substring(F.sha2(identity, 256), 1, 16).alias("request_id"),
+            F.sha2(identity, 256).alias("request_id"),
             "transaction_id",
             "customer_id",
             F.current_timestamp().alias("scored_at"),

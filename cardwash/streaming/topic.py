@@ -81,19 +81,28 @@ def json_text(v: Column, path: str) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(v, path, "string"))
 
 
+def is_whole(value: Column, text: Column) -> Column:
+    """Whether the bytes are UTF-8 and hold one JSON value alone. The parser stops after the
+    first value, so what follows it shows only when the text stands inside an array."""
+    inside = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = inside.isNotNull() & F.try_variant_get(inside, "$[1]", "variant").isNull()
+    return F.is_valid_utf8(value.cast("string")) & alone & F.regexp_replace(text, r"\s+$", "").endswith("}")
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Record coordinates, the value text, ``usable`` and the parsed fields.
 
-    A message is usable when its value is a JSON object with an integer
-    ``transaction_id``.
+    A message is usable when its value is UTF-8 and nothing but a JSON object with an
+    integer ``transaction_id`` (12.0 counts as the integer 12).
     """
     text = value_text(F.col("value"))
     parsed = records.select(
         "topic", "partition", "offset", "timestamp", text.alias("value_text"),
         F.try_parse_json(text).alias("_v"),
+        is_whole(F.col("value"), text).alias("_whole"),
     )
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & F.col("_whole"), F.lit(False))
     tid = F.when(is_object, json_integer(v, "$.transaction_id"))
     return parsed.select(
         "topic",
