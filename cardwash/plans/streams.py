@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-
 from cardwash.operators import features as feats
 from cardwash.plans.cleaning import clean_rows
 from cardwash.schema import CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFILE_SCHEMA
 from cardwash.session import stage, work_dir
+from cardwash.sources.stores import path_exists
 from cardwash.sources.tables import FILL_DEFAULTS, PROFILE_HISTORY, TX_MESSAGES, read_table, table_path
 from cardwash.streaming import jobs, scoring
 from cardwash.streaming.topic import read_topic
@@ -77,11 +78,18 @@ def stream_feature_lookup(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_score(spark: SparkSession, data_dir: str, root: str | None = None,
                  threshold: float = STREAM_THRESHOLD) -> DataFrame:
-    """Score live transactions with a model trained on the history; decisions keyed by transaction."""
+    """Score live transactions with a model trained on the history; decisions keyed by transaction.
+
+    A restart under the same ``root`` goes on with the model saved there.
+    """
     base = root or work_dir(spark, "stream-score")
     snapshots = history_snapshots(spark, data_dir)
-    model = scoring.train_stream_model(clean_rows(spark, data_dir), snapshots)
-    model.write().overwrite().save(os.path.join(base, "model"))
+    saved = os.path.join(base, "model")
+    if path_exists(spark, os.path.join(base, "checkpoint")):  # the stream starts only after the model is saved
+        model = PipelineModel.load(saved)
+    else:
+        model = scoring.train_stream_model(clean_rows(spark, data_dir), snapshots)
+        model.write().overwrite().save(saved)
     decisions = os.path.join(base, "decisions")
     handler = scoring.decision_writer(snapshots, model, STREAM_VERSION, threshold, decisions,
                                       os.path.join(base, "outgoing"), os.path.join(base, "prediction_log"))

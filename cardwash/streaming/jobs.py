@@ -37,9 +37,15 @@ PAYLOAD = ["tx_datetime_text", "customer_id", "terminal_id", "tx_amount"]
 
 
 def earliest_copies(parsed: DataFrame) -> DataFrame:
-    """Per usable transaction id, the earliest message by (timestamp, partition, offset)."""
+    """Per usable transaction id, the earliest message by (timestamp, partition, offset).
+
+    ``is_new`` tells whether the id comes for the first time: the state keeps the time of the
+    micro-batch that brought it, which is the same again when a batch is replayed.
+    """
     first = F.min(F.struct("timestamp", "partition", "offset", *PAYLOAD))
-    return parsed.where(F.col("usable")).groupBy("transaction_id").agg(first.alias("_first"))
+    usable = parsed.where(F.col("usable")).withColumn("_batch_time", F.current_timestamp())
+    found = usable.groupBy("transaction_id").agg(first.alias("_first"), F.min("_batch_time").alias("_since"))
+    return found.select("transaction_id", "_first", (F.col("_since") == F.current_timestamp()).alias("is_new"))
 
 
 def unpack(updates: DataFrame) -> DataFrame:
@@ -49,6 +55,7 @@ def unpack(updates: DataFrame) -> DataFrame:
         F.col("_first.partition").alias("_partition"),
         F.col("_first.offset").alias("_offset"),
         *[F.col(f"_first.{c}").alias(c) for c in PAYLOAD],
+        "is_new",
     )
 
 
@@ -57,7 +64,7 @@ def clean_updates(updates: DataFrame, history_customers: DataFrame, history_glob
     rows = with_repaired(unpack(updates))
     filled = fill_invalid(
         rows.select("transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "received_at",
-                    "_partition", "_offset"),
+                    "_partition", "_offset", "is_new"),
         [customer_source("history_customer", history_customers), global_source("history_global", history_global)],
     )
     return filled.withColumn("month_year", month_key(F.col("tx_datetime")))
@@ -76,14 +83,14 @@ def first_copies_within(parsed: DataFrame, horizon: str) -> DataFrame:
     """
     usable = parsed.where(F.col("usable")).withWatermark("timestamp", horizon)
     firsts = usable.dropDuplicatesWithinWatermark(["transaction_id"])
-    return firsts.select("transaction_id", F.struct("timestamp", "partition", "offset", *PAYLOAD).alias("_first"))
+    return firsts.select("transaction_id", F.struct("timestamp", "partition", "offset", *PAYLOAD).alias("_first"), F.lit(True).alias("is_new"))
 
 
 def start_clean_stream(records: DataFrame, history_customers: DataFrame, history_global: DataFrame,
                        sink_dir: str, checkpoint_dir: str,
                        on_batch: Callable[[DataFrame, int], None] | None = None,
                        available_now: bool = True, dedup_horizon: str | None = None):
-    """Start the cleaning stream; ``on_batch(rows, batch_id)`` may score each batch.
+    """Start the cleaning stream; ``on_batch(rows, batch_id)`` may score each batch from its stored rows.
 
     By default deduplication keeps one state row per transaction id forever
     (exact whatever the arrival order); with ``dedup_horizon`` (say "48
@@ -98,9 +105,10 @@ def start_clean_stream(records: DataFrame, history_customers: DataFrame, history
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = clean_updates(batch, history_customers, history_global)
-        rows.write.mode("overwrite").parquet(os.path.join(clean_dir, f"batch={batch_id:012d}"))
+        path = os.path.join(clean_dir, f"batch={batch_id:012d}")
+        rows.write.mode("overwrite").parquet(path)
         if on_batch is not None:
-            on_batch(rows, batch_id)
+            on_batch(batch.sparkSession.read.schema(rows.schema).parquet(path), batch_id)
 
     writer = (
         updates.writeStream.outputMode(mode)

@@ -9,7 +9,8 @@ and scoring see features built the same way and never from later rows.
 Each micro-batch's decisions go to the outgoing topic keyed by transaction id
 (Kafka when options are given, else files) and to the prediction log; both
 are written under the batch id with overwrite, so a replay rewrites rather
-than repeats them.
+than repeats them. A transaction is decided once, when it first comes: an earlier
+copy that arrives later corrects the cleaned row, not the decision.
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def decision_writer(snapshots: DataFrame, model: PipelineModel, version: str, th
     def handle(rows: DataFrame, batch_id: int) -> None:
         folder = f"batch={batch_id:012d}"
         path = os.path.join(decisions_dir, folder)
-        score(rows, snapshots, model, version, threshold).write.mode("overwrite").parquet(path)
+        undecided = rows.where("is_new").drop("is_new")
+        score(undecided, snapshots, model, version, threshold).write.mode("overwrite").parquet(path)
         scored = rows.sparkSession.read.parquet(path)
         message = scored.select(
             F.col("transaction_id").cast("string").alias("key"),

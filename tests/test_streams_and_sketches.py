@@ -141,3 +141,30 @@ def test_stream_score_decisions_and_restart(spark, sf_tiny, tmp_path):
     # Restarting from the checkpoint finds nothing new and emits no other decision.
     again = streams.stream_score(spark, sf_tiny, root=root).collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in rows)
+
+
+def test_earlier_copy_in_a_later_batch_makes_no_second_decision(spark, sf_tiny, tmp_path):
+    import os
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from cardwash.plans.streams import _history
+    from cardwash.sources.tables import TX_MESSAGES, read_table
+    from cardwash.streaming import jobs
+    from cardwash.streaming.topic import read_topic
+
+    # Two messages of one transaction, made up for the test; the earlier one arrives last.
+    like = read_table(spark, sf_tiny, TX_MESSAGES).limit(1)
+    folder, seen = str(tmp_path / "topic"), []
+    customers, overall = _history(spark, sf_tiny)
+    for step, (amount, minute) in enumerate([(900.0, 5), (5.0, 1)]):
+        body = f'{{"transaction_id": 7, "tx_datetime": "2023-09-01 10:00:00", "customer_id": 1, "terminal_id": 2, "tx_amount": {amount}}}'
+        message = like.withColumns({"value": F.lit(body).cast("binary"), "offset": F.lit(step).cast("long"),
+                                    "timestamp": F.lit(datetime(2023, 9, 1, 11, minute))})
+        message.write.parquet(os.path.join(folder, f"f{step}"))
+        jobs.start_clean_stream(read_topic(spark, os.path.join(folder, "f*", "*.parquet")), customers, overall,
+                                str(tmp_path / "sink"), str(tmp_path / "checkpoint"),
+                                on_batch=lambda rows, _: seen.extend(rows.collect())).awaitTermination()
+    assert [(r.tx_amount, r.is_new) for r in seen] == [(900.0, True), (5.0, False)]
+    assert jobs.read_clean(spark, str(tmp_path / "sink")).first().tx_amount == 5.0
