@@ -37,16 +37,18 @@ class TrainingClean:
 
 
 def clean_training(raw: DataFrame, with_sources: bool = False,
-                   profile_input: DataFrame | None = None) -> TrainingClean:
+                   profile_input: DataFrame | None = None, fit_before: str | None = None) -> TrainingClean:
     """Fit both profiles on the unfilled training rows and fill from them.
 
     ``profile_input`` may be a materialised copy of :func:`profile_rows`
     (a job stages it once so the profiles and the fill share one scan and one
-    deduplication).
+    deduplication). With ``fit_before`` the profiles see only rows timed before it,
+    so a model judged on later rows learns nothing from them.
     """
     rows = profile_input if profile_input is not None else profile_rows(raw)
-    customers = customer_profile(rows)
-    overall = global_profile(rows)
+    known = rows if fit_before is None else rows.where(F.col("tx_datetime") < F.to_timestamp(F.lit(fit_before)))
+    customers = customer_profile(known)
+    overall = global_profile(known)
     filled = fill_invalid(
         rows,
         [customer_source("customer", customers), global_source("global", overall)],

@@ -59,14 +59,15 @@ def staged_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def clean_rows(spark: SparkSession, data_dir: str, with_sources: bool = False) -> DataFrame:
+def clean_rows(spark: SparkSession, data_dir: str, with_sources: bool = False, fit_before: str | None = None) -> DataFrame:
     """Rows of the training clean, as the job writes them.
 
-    The unfilled training rows are staged first; everything after is lazy.
+    The unfilled training rows are staged first; everything after is lazy. With
+    ``fit_before`` all rows are filled, but from profiles of the rows before that time only.
     """
     raw = raw_table(spark, data_dir)
     rows = staged_profile_rows(spark, data_dir)
-    return chains.clean_training(raw, with_sources=with_sources, profile_input=rows).rows
+    return chains.clean_training(raw, with_sources=with_sources, profile_input=rows, fit_before=fit_before).rows
 
 
 # --- typed raw rows -----------------------------------------------------------------

@@ -56,3 +56,32 @@ def test_select_model_chooses_one(spark, sf_small):
     rows = table.collect()
     assert len(rows) == 2 and sum(r.chosen for r in rows) == 1
     assert all(r.roc_auc is not None for r in rows)
+
+
+def test_retraining_deploys_the_better_model_for_scoring(spark, sf_small, tmp_path):
+    registry = str(tmp_path / "models")
+    rows = {r.model_version: r for r in models.retrain(spark, sf_small, registry_dir=registry).collect()}
+    assert set(rows) == {"retrained", "deployed"} and sum(r.deployed_after for r in rows.values()) == 1
+    better = rows["retrained"].roc_auc > rows["deployed"].roc_auc
+    assert rows["retrained"].deployed_after == better
+    assert (models.deployed_model(spark, registry) is not None) == better
+    trained = str(tmp_path / "trained")
+    test = models.train_classifier(spark, sf_small, model_dir=trained).where("tx_datetime < '2023-09-01'")
+    models.deploy_model(spark, registry, trained)
+    assert models.deployed_model(spark, registry) == trained
+    want, got = (sorted((r.transaction_id, r.score) for r in df.collect())  # an id may come with several rows
+                 for df in (test, models.score_and_log(spark, sf_small, model_dir=trained)))
+    assert [i for i, _ in got] == [i for i, _ in want] != []
+    assert all(abs(x - y) < 1e-9 for (_, x), (_, y) in zip(got, want))
+
+
+def test_fill_profiles_see_no_row_from_the_cutoff_on(spark):
+    from cardwash.operators.cleaning import clean_training
+
+    # Made-up rows of one customer: the amount missing in May must be filled from April, not from August.
+    rows = spark.sql("""
+        select id transaction_id, timestamp(t) tx_datetime, 1L customer_id, 2L terminal_id, cast(a as double) tx_amount, 0 tx_fraud, 0 tx_fraud_scenario,
+               0L tx_time_seconds, 0L tx_time_days, 'f' source_file
+        from values (1L, '2023-04-01', 10), (2L, '2023-05-01', null), (3L, '2023-08-01', 900), (4L, '2023-08-02', 900) x(id, t, a)""")
+    filled = {r.transaction_id: r.tx_amount for r in clean_training(rows, profile_input=rows, fit_before="2023-08-01").rows.collect()}
+    assert filled == {1: 10.0, 2: 10.0, 3: 900.0, 4: 900.0}
