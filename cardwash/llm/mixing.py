@@ -114,5 +114,5 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
-    """The documents sorted as mixed, without the ``mix`` column."""
-    return mixed.repartitionByRange("mix.slot", "mix.start").sortWithinPartitions("mix.slot", "mix.start").drop("mix")
+    """The documents sorted as mixed. They keep ``mix``, as stored files are not read back in their order."""
+    return mixed.repartitionByRange("mix.slot", "mix.start").sortWithinPartitions("mix.slot", "mix.start")

@@ -39,14 +39,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_to_shares(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sort the documents so that every stretch holds the sources in their target shares."""
+    """Sort the documents so that every stretch holds the sources in their target shares; ``mix`` tells their places."""
     return mixing.in_mixed_order(mixing.mix_sources(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mixture."""
-    encoded = bpe.encode_documents(docs, tokenizer_file())
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Token ids of every document. Sorting by ``position`` gives the order of the mixture, however the files are read."""
+    placed = docs.select(F.struct("doc_id", F.struct("mix.slot", "mix.start").alias("position")).alias("doc"), "text")
+    encoded = bpe.encode_documents(placed, tokenizer_file(), id_column="doc")
+    return encoded.select("doc.doc_id", "doc.position", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
 
 STAGES = [

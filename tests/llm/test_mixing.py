@@ -2,7 +2,9 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cardwash.llm import mixing
+from cardwash.session import stage
 
 
 @pytest.mark.parametrize("quota", [{"a": 500, "b": 333, "c": 100, "d": 66, "e": 1}, {"a": 1}, {"a": 7, "b": 7, "c": 6}])
@@ -29,3 +31,15 @@ def test_all_documents_are_placed_in_their_shares(spark, odd_docs, no_docs):
     assert [r.doc_id for r in order] == [r.doc_id for r in sorted(placed, key=lambda r: (r.mix.slot, r.mix.start))]
     assert mixing.mix_sources(odd_docs).count() == odd_docs.count()
     assert mixing.mix_sources(no_docs).count() == 0
+
+
+def test_tokens_tell_the_order_of_the_mixture_over_several_files(spark, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "tokenizer_file", lambda: tokenizer_file)
+    rows = [(i, f"text {i} " * (1 + i % 700), "big" if i % 3 else "small") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = [r.doc_id for r in mixing.mix_sources(docs).orderBy("mix.slot", "mix.start").collect()]
+    mixed = corpus_pipeline.mix_to_shares(spark, docs, "")
+    stored = stage(mixed.repartitionByRange(8, "mix.slot", "mix.start").sortWithinPartitions("mix.slot", "mix.start"), "mixed-test")
+    assert len(stored.inputFiles()) > 1
+    tokens = corpus_pipeline.encode_tokens(spark, stored, "").drop("token_ids").collect()
+    assert [r.doc_id for r in sorted(tokens, key=lambda r: r.position)] == order
