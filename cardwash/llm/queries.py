@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwash.llm import bpe, embeddings, html_text, mixing, passages, quality, secrets, simhash, token_files, toxicity
+from cardwash.llm import bpe, embeddings, html_text, mixing, neighbours, passages, quality, secrets, simhash, token_files, toxicity
 from cardwash.llm.frames import read_rows
 from cardwash.session import work_dir
 
@@ -100,3 +100,9 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that documents share with others."""
     return passages.shared_passages(read_rows(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest others of every hundredth embedding."""
+    vectors = read_rows(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors)
