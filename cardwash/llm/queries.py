@@ -76,7 +76,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is toxic, learned from two thirds of the labels."""
     docs = read_rows(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, read_rows(spark, data_dir, "labels").where(~toxicity.held_out()))
-    return toxicity.score_toxicity(docs, model).select(
+    return toxicity.score_toxicity(docs, model, threshold=0.7).select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
 
 

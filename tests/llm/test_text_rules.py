@@ -85,8 +85,8 @@ def test_maximal_segments_match_the_recursive_definition():
     for _ in range(150):
         size = pick.randint(1, 40)
         hits = [(i, pick.choice([0.37, 0.77, 2.13])) for i in sorted(pick.sample(range(size), min(size, pick.randint(0, 7))))]
-        values = [dict(hits).get(i, toxicity.DRIFT) for i in range(size)]
-        assert [x[:2] for x in toxicity.maximal_segments(hits)] == best_segments(values)
+        values = [dict(hits).get(i, -0.1) for i in range(size)]
+        assert [x[:2] for x in toxicity.maximal_segments(hits, -0.1)] == best_segments(values)
 
 
 def test_toxicity_on_documents_it_never_saw(spark, odd_docs, no_docs):
@@ -100,12 +100,30 @@ def test_toxicity_on_documents_it_never_saw(spark, odd_docs, no_docs):
     model = toxicity.fit_toxicity(docs, docs.where("doc_id < 600"))
     found = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert sum((found[i].score >= 0.7) == bool(y) for i, _, y in rows[600:]) >= 295
-    assert all(0 <= r.score <= 1 for r in found.values())
+    assert all(0 <= r.score <= 1 and bool(r.passages) == (r.score >= 0.7) for r in found.values())
     assert toxicity.score_toxicity(odd_docs, model).count() == odd_docs.count()
     blank = toxicity.fit_toxicity(no_docs, docs.where("false"))
     assert len({r.score for r in toxicity.score_toxicity(docs, blank).collect()}) == 1
 
 
+def test_toxic_compounds_and_copies(spark):
+    """A toxic word is known by its beginning, and many copies of one toxic text do not make its other words toxic."""
+    pick = random.Random(7)
+    word = lambda: f"w{pick.randrange(2000):04d}"
+    copied, rows = [word() for _ in range(60)], []
+    for i in range(1200):
+        words = [word() for _ in range(60)] if i % 4 else list(copied)
+        if i % 4 == 1 or not i % 4:
+            for _ in range(3):
+                words.insert(pick.randint(0, 50), f"vilest{pick.randrange(10**6)}")  # made-up insults, hardly any twice
+        rows.append((i, " ".join(words), int(i % 4 < 2)))
+    rows += [(2000 + i, " ".join(copied[i : i + 50]), 0) for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 900"))
+    found = {r.doc_id: r.score >= 0.7 for r in toxicity.score_toxicity(docs, model).collect()}
+    assert sum(found[i] == bool(y) for i, _, y in rows[900:]) >= 300
+
+
 PAGE = """<html><body><header><a href=/>Site</a></header><div class="cookie-notice">We use cookies</div><div id=wrap><div class="post n{0}">
 <h1>Title &amp; {0}</h1><p>First   paragraph, long enough&nbsp;to count &eacute;.<p>Second <b>bold</b> text<br>more<ul><li>one<li>two</ul>
 <div class="comments"><p>{1}</p></div><form>Sign up</form><script>var a = "<p>x</p>"</script></div></div><aside>Side</aside><footer>foot</footer>"""
