@@ -23,7 +23,7 @@ from cardwash.operators.impute import customer_source, fill_invalid, global_sour
 from cardwash.schema import CLEAN_COLUMNS, CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFILE_SCHEMA, MONTH_COLUMN, SOURCE_FILE
 from cardwash.session import work_dir
 from cardwash.sources.raw import raw_cells
-from cardwash.sources.stores import path_exists, read_monthly, storage_signature, write_monthly, write_table
+from cardwash.sources.stores import path_exists, read_monthly, record_in_ledger, storage_signature, write_monthly, write_table
 from cardwash.sources.tables import RAW_TRANSACTIONS, read_table, spread, table_path
 
 # Default cutoffs of the time split: train before the first, validation up to
@@ -106,7 +106,7 @@ class TrainingOutputs:
 
 def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str, global_profile_dir: str,
                      stage_dir: str | None = None, by_file: bool = True,
-                     staged_rows: DataFrame | None = None) -> TrainingOutputs:
+                     staged_rows: DataFrame | None = None, ledger: tuple[DataFrame, str] | None = None) -> TrainingOutputs:
     """Clean raw rows, store both profiles, and write the monthly dataset.
 
     The unfilled training rows are staged once as Parquet under the
@@ -116,7 +116,8 @@ def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str
     reads the stored copies, so what later batches fill from is exactly what
     this run used. The dataset is replaced as a whole, in
     the layout that incremental runs add to (``by_file``). ``staged_rows`` may
-    pass an already staged copy of the unfilled training rows.
+    pass an already staged copy of the unfilled training rows. ``ledger`` gives the files that were read
+    (``key``, ``month_key``) and the ledger that records them as done.
     """
     spark = raw.sparkSession
     if staged_rows is not None:
@@ -134,6 +135,8 @@ def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str
     out = chains.with_month(filled)
     out = out.select(*CLEAN_COLUMNS, SOURCE_FILE) if by_file else out.select(*CLEAN_COLUMNS)
     write_monthly(out, dataset_dir, by_file=by_file, replace_all=True)
+    if ledger is not None:
+        record_in_ledger(*ledger)
     return TrainingOutputs(dataset_dir, customer_profile_dir, global_profile_dir)
 
 

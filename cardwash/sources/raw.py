@@ -20,12 +20,15 @@ from cardwash.schema import SOURCE_FILE, TRANSACTION_SCHEMA, as_struct, text_sch
 
 def read_raw_csv(spark: SparkSession, paths: str | Iterable[str],
                  schema: T.StructType | str = TRANSACTION_SCHEMA,
-                 root: str | None = None) -> DataFrame:
+                 root: str | None = None, line_breaks: bool = False) -> DataFrame:
     """Read raw CSV files (a folder, a glob or a list of files) with every column as text.
 
     ``source_file`` is the file's path; with ``root`` given it is the key
     relative to that root (``raw/2023-06-01_b000.csv``). An empty list of paths
     gives an empty DataFrame without touching storage.
+
+    An empty cell is NULL and ``""`` the empty text; quotes inside quoted text are doubled. Set
+    ``line_breaks`` where quoted text may hold line breaks: each file is then read by one task.
     """
     strings = text_schema(as_struct(schema))
     path_list = [paths] if isinstance(paths, str) else list(paths)
@@ -37,6 +40,9 @@ def read_raw_csv(spark: SparkSession, paths: str | Iterable[str],
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("escape", '"')
+        .option("nullValue", "\0")  # what empty cells are read as on the way to NULL; by default "" would become NULL too
+        .option("multiLine", line_breaks)
         .csv(path_list)
     )
     path = F.col("_metadata.file_path")

@@ -25,8 +25,11 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("key", T.StringType()),
         T.StructField("month_key", T.StringType()),
         T.StructField("processed_at", T.TimestampType()),
+        T.StructField("state", T.StringType()),
     ]
 )
+# States of a file in the ledger: its rows are being written, or all are there.
+STARTED, DONE = "started", "done"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -128,16 +131,19 @@ def write_versioned(df: DataFrame, table_dir: str) -> str:
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Raw files already processed; empty when the ledger does not exist yet."""
+    """Raw files with their ``state``; empty when the ledger does not exist yet.
+
+    A file that was started but is not done was hit by a stop: its output may be incomplete.
+    """
     if not path_exists(spark, ledger_dir):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).fillna(DONE, "state")
 
 
-def record_in_ledger(files: DataFrame, ledger_dir: str) -> None:
-    """Append processed files (``key``, ``month_key``) after their rows are written."""
+def record_in_ledger(files: DataFrame, ledger_dir: str, state: str = DONE) -> None:
+    """Append files (``key``, ``month_key``): as started before their rows are written, as done after."""
     (
-        files.select("key", "month_key", F.current_timestamp().alias("processed_at"))
+        files.select("key", "month_key", F.current_timestamp().alias("processed_at"), F.lit(state).alias("state"))
         .coalesce(1)
         .write.mode("append")
         .parquet(ledger_dir)
