@@ -1,14 +1,9 @@
 """Model monitoring over the prediction log: labels, weights, losses, curves,
 thresholds, business targets, latency, and customer feedback.
 
-Exact curves at scale: ROC AUC, PR AUC and the confusion counts per
-threshold need, for every distinct score, the number of positives and
-negatives scoring at least as high. A single running sum over all scores
-would run in one task, so scores are first placed on a fixed grid of
-buckets (``floor(score * grid)``, monotone in the score): running sums over
-bucket totals (at most ``grid`` rows per model) give each bucket's offset,
-and running sums inside each (model, bucket) give the exact counts. Every
-step is a map-side combined aggregate or a window over a bounded group.
+Curves and ranks are exact: for every distinct score they take the number of positives and
+negatives scoring at least as high from running totals over sorted ranges
+(:mod:`cardwash.operators.ranks`), so scores that crowd near 0 spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,13 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwash.functions.validity import cents
+from cardwash.operators.ranks import with_running_totals
+from cardwash.session import stage
 
 # Business targets: false-positive rate at most 5%, at most 2 missed frauds
 # per 100 passed transactions, at most 500,000 lost per month.
 MAX_FPR = 0.05
 MAX_MISS_RATE = 0.02
 MONTHLY_LOSS_CAP = 500000
-SCORE_GRID = 1 << 16
 CLIP = 1e-7
 
 
@@ -109,43 +105,16 @@ def focal_loss(labeled: DataFrame, gamma: float = 2.0) -> DataFrame:
     )
 
 
-def score_curve(labeled: DataFrame, group: str = "model_version", grid: int = SCORE_GRID) -> DataFrame:
+def score_curve(labeled: DataFrame, group: str = "model_version") -> DataFrame:
     """Per (group, distinct score): its positives and negatives, how many of
     each score at least as high (``tp``, ``fp``), and the group totals."""
-    bucket = F.least(F.greatest(F.floor(F.col("score") * grid), F.lit(0)), F.lit(grid - 1)).cast("int")
     per_score = labeled.groupBy(group, "score").agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("pos"),
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("bigint").alias("neg"),
-    ).withColumn("_bucket", bucket)
-    buckets = per_score.groupBy(group, "_bucket").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    above = Window.partitionBy(group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(group)
-    offsets = buckets.select(
-        group,
-        "_bucket",
-        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_pos_above"),
-        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_neg_above"),
-        F.sum("_bp").over(everything).alias("positives"),
-        F.sum("_bn").over(everything).alias("negatives"),
-    )
-    within = Window.partitionBy(group, "_bucket").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = per_score.select(
-        "*",
-        F.sum("pos").over(within).alias("_pos_in"),
-        F.sum("neg").over(within).alias("_neg_in"),
-    )
-    return ranked.join(offsets, [group, "_bucket"]).select(
-        group,
-        "score",
-        "pos",
-        "neg",
-        (F.col("_pos_above") + F.col("_pos_in")).cast("bigint").alias("tp"),
-        (F.col("_neg_above") + F.col("_neg_in")).cast("bigint").alias("fp"),
-        F.col("positives").cast("bigint").alias("positives"),
-        F.col("negatives").cast("bigint").alias("negatives"),
     )
+    names = {"pos_upto": "tp", "neg_upto": "fp", "pos_total": "positives", "neg_total": "negatives"}
+    ranked = with_running_totals(per_score, [group], "score", ["pos", "neg"], descending=True)
+    return ranked.select(group, "score", "pos", "neg", *[F.col(c).cast("bigint").alias(name) for c, name in names.items()])
 
 
 def auc_metrics(labeled: DataFrame, group: str = "model_version") -> DataFrame:
@@ -301,6 +270,62 @@ def latency_percentiles(log: DataFrame, rank_error: float = 0.01) -> DataFrame:
     )
 
 
+# --- comparing models and periods -----------------------------------------------------
+
+DECILES = range(1, 10)
+
+
+def score_deciles(scores: DataFrame, groups: list[str]) -> DataFrame:
+    """``(*groups, decile, score, requests)``: the score at rank ``ceil(decile n / 10)`` of each group's n scores."""
+    ranked = with_running_totals(scores.groupBy(*groups, "score").agg(F.count(F.lit(1)).alias("n")), groups, "score", ["n"])
+    rank = lambda decile: F.ceil(decile * F.col("n_total") / 10)
+    here = F.filter(F.array(*map(F.lit, DECILES)), lambda d: (rank(d) <= F.col("n_upto")) & (rank(d) > F.col("n_upto") - F.col("n")))
+    return ranked.select(*groups, F.explode(here).alias("decile"), "score", F.col("n_total").cast("bigint").alias("requests"))
+
+
+def model_drift(log: DataFrame, train_end: str) -> DataFrame:
+    """Per model version and day, the score deciles next to those of the version's requests before ``train_end``.
+
+    ``share_below`` is the share of the day's scores up to the training decile; without drift it is near a tenth of the decile.
+    """
+    requests = distinct_requests(log).select("model_version", F.to_date("scored_at").alias("day"), "scored_at", "score")
+    training = score_deciles(requests.where(F.col("scored_at") < F.to_timestamp(F.lit(train_end))), ["model_version"])
+    limits = training.groupBy("model_version").agg(*[F.max(F.when(F.col("decile") == d, F.col("score"))).alias(f"_limit{d}") for d in DECILES])
+    below = requests.join(limits, "model_version").groupBy("model_version", "day").agg(*[
+        F.avg((F.col("score") <= F.col(f"_limit{d}")).cast("int")).alias(f"_share{d}") for d in DECILES])
+    pick = lambda name: F.coalesce(*[F.when(F.col("decile") == d, F.col(f"{name}{d}")) for d in DECILES])
+    return score_deciles(requests, ["model_version", "day"]).join(limits, "model_version", "left").join(below, ["model_version", "day"], "left").select(
+        "model_version", "day", "decile", "requests", "score", pick("_limit").alias("training_score"), pick("_share").alias("share_below"))
+
+
+def compare_with_deployed(log: DataFrame, labeled: DataFrame, deployed: str, margin: float = 1e-6) -> DataFrame:
+    """One row per other model version: both models' areas over the transactions that both scored, and whether to promote it.
+
+    A version's latest scoring of a transaction counts. ``promote`` asks for both areas to be larger by more than ``margin``.
+    """
+    w = Window.partitionBy("model_version", "transaction_id").orderBy(F.desc("scored_at"), F.desc("request_id"))
+    latest = labeled.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    ours = latest.where(F.col("model_version") == deployed).select("transaction_id", F.col("score").alias("own_score"), F.col("decision").alias("own_decision"))
+    shared = stage(latest.where(F.col("model_version") != deployed).join(ours, "transaction_id").select(
+        F.col("model_version").alias("candidate"), "label", "score", "decision", "own_score", "own_decision"), "shared-transactions")
+    total = lambda flag: F.sum(flag.cast("int")).cast("bigint")
+    blocked, own = F.col("decision") == 1, F.col("own_decision") == 1
+    counts = shared.groupBy("candidate").agg(
+        F.count(F.lit(1)).alias("transactions"), total(F.col("label") == 1).alias("frauds"),
+        total(blocked & ~own).alias("newly_blocked"), total(~blocked & own).alias("newly_passed"))
+    side = lambda name, score: (F.struct("candidate", F.lit(name).alias("side")).alias("model"), F.col(score).alias("score"))
+    both = shared.select(*side("new", "score"), "label").union(shared.select(*side("own", "own_score"), "label"))
+    areas = auc_metrics(both, "model").select("model.*", "roc_auc", "pr_auc")
+    new = areas.where("side = 'new'").drop("side")
+    old = areas.where("side = 'own'").select("candidate", F.col("roc_auc").alias("deployed_roc_auc"), F.col("pr_auc").alias("deployed_pr_auc"))
+    better = lambda c: F.coalesce(F.col(c) - F.col(f"deployed_{c}") > margin, F.lit(False))
+    names = log.where(F.col("model_version") != deployed).select(F.col("model_version").alias("candidate")).distinct()
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return names.join(counts, "candidate", "left").join(new, "candidate", "left").join(old, "candidate", "left").select(
+        "candidate", count("transactions"), count("frauds"), "roc_auc", "deployed_roc_auc", "pr_auc", "deployed_pr_auc",
+        count("newly_blocked"), count("newly_passed"), (better("roc_auc") & better("pr_auc")).alias("promote"))
+
+
 # --- customer feedback ----------------------------------------------------------------
 
 VERDICT_LABELS = {"fraud": 1, "legit": 0}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardwash.operators import monitoring as mon
-from cardwash.plans.cleaning import clean_rows
+from cardwash.plans.cleaning import TRAIN_END, clean_rows
 from cardwash.session import work_dir
 from cardwash.sources.stores import read_versioned, write_versioned
 from cardwash.sources.tables import FEEDBACK, PREDICTION_LOG, read_table
@@ -54,6 +54,11 @@ def focal_loss(spark: SparkSession, data_dir: str, gamma: float = 2.0) -> DataFr
     return mon.focal_loss(labeled(spark, data_dir), gamma)
 
 
+def model_drift(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Each day's score deciles per model version, against the version's training period."""
+    return mon.model_drift(prediction_log(spark, data_dir), train_end)
+
+
 def auc_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC and PR AUC of logged scores per model version."""
     return mon.auc_metrics(labeled(spark, data_dir))

@@ -202,3 +202,22 @@ SELECT k.request_id, k.transaction_id, k.customer_id, k.scored_at, k.snapshot_as
        CASE WHEN k.customer_id IS NOT NULL AND k.snapshot_as_of IS NOT NULL THEN coalesce(s.count_30d, 0) END AS count_30d,
        CASE WHEN k.customer_id IS NOT NULL AND k.snapshot_as_of IS NOT NULL THEN s.mean_amount_30d END AS mean_amount_30d
 FROM keyed k LEFT JOIN snapshots s ON s.as_of = k.snapshot_as_of AND s.customer_id = k.customer_id"""
+
+MODEL_DRIFT_SQL = """WITH reqs AS (
+  SELECT DISTINCT ON (request_id) model_version, CAST("scored_at" AS DATE) AS day, scored_at, score FROM prediction_log
+),
+ranked AS (
+  SELECT model_version, day, score, row_number() OVER (PARTITION BY model_version, day ORDER BY score) AS rn,
+         count(*) OVER (PARTITION BY model_version, day) AS n FROM reqs
+),
+trained AS (
+  SELECT model_version, score, row_number() OVER (PARTITION BY model_version ORDER BY score) AS rn,
+         count(*) OVER (PARTITION BY model_version) AS n FROM reqs WHERE scored_at < TIMESTAMP '2023-07-01'
+),
+deciles AS (SELECT CAST(range AS INT) AS decile FROM range(1, 10)),
+limits AS (SELECT model_version, decile, score FROM trained, deciles WHERE rn = (decile * n + 9) // 10)
+SELECT r.model_version, r.day, d.decile, r.n AS requests, r.score, l.score AS training_score,
+       CASE WHEN l.score IS NOT NULL THEN (
+         SELECT count(*) FROM reqs q WHERE q.model_version = r.model_version AND q.day = r.day AND q.score <= l.score) / r.n END AS share_below
+FROM ranked r JOIN deciles d ON r.rn = (d.decile * r.n + 9) // 10
+LEFT JOIN limits l ON l.model_version = r.model_version AND l.decile = d.decile"""
