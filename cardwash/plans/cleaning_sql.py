@@ -365,3 +365,28 @@ VALID_AMOUNTS_SQL = f"""{CLEAN_CHAIN} SELECT customer_id, tx_amount FROM amounts
 
 REQUEST_LATENCIES_SQL = """SELECT model_version, CAST("scored_at" AS DATE) AS day, latency_ms
 FROM (SELECT DISTINCT ON (request_id) * FROM prediction_log)"""
+
+FILL_DRIFT_SQL = f"""WITH {LISTING_CTES},{typed_cte('raw_new')},
+dated AS (SELECT t.*, n.month_key FROM typed t JOIN new_files n ON t.source_file = n.key),
+med AS (
+  SELECT month_key, customer_id, quantile_disc(tx_amount, 0.5) AS median_amount FROM dated
+  WHERE customer_id IS NOT NULL AND tx_amount > 0 AND NOT isnan(tx_amount) GROUP BY ALL
+),
+used AS (
+  SELECT month_key, customer_id, terminal_id, count(*) AS n FROM dated WHERE customer_id IS NOT NULL AND terminal_id >= 0 GROUP BY ALL
+),
+modal AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY month_key, customer_id ORDER BY n DESC, terminal_id) AS rn FROM used)
+  WHERE rn = 1 AND n > 1
+),
+prof AS (SELECT month_key, customer_id, median_amount, terminal_id FROM med FULL JOIN modal USING (month_key, customer_id)),
+seen AS (
+  SELECT p.*, h.customer_id AS known,
+         CASE WHEN h.median_amount > 0 AND NOT isnan(h.median_amount) THEN p.median_amount / h.median_amount - 1 END AS change,
+         CASE WHEN h.terminal_id >= 0 THEN p.terminal_id <> h.terminal_id END AS moved
+  FROM prof p LEFT JOIN profile_history h ON p.customer_id = h.customer_id
+)
+SELECT m.month_key, count(s.customer_id) AS batch_customers, count(s.known) AS known_customers, count(s.change) AS medians_compared,
+       avg(s.change) AS mean_change, avg(abs(s.change)) AS mean_abs_change, count(s.moved) AS terminals_compared,
+       count(*) FILTER (WHERE s.moved) AS terminals_changed
+FROM (SELECT DISTINCT month_key FROM dated) m LEFT JOIN seen s ON m.month_key = s.month_key GROUP BY m.month_key"""

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwash.operators import cleaning as chains
 from cardwash.operators import features as feats
-from cardwash.operators.monitoring import distinct_requests
-from cardwash.plans.cleaning import clean_rows
-from cardwash.session import work_dir
-from cardwash.sources.tables import PREDICTION_LOG, read_table
+from cardwash.operators.monitoring import distinct_requests, latest_verdicts
+from cardwash.plans.cleaning import VALID_END, clean_rows, raw_table, staged_profile_rows
+from cardwash.session import stage, work_dir
+from cardwash.sources.tables import FEEDBACK, PREDICTION_LOG, read_table
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -29,7 +31,31 @@ SNAPSHOT_COLUMNS = ["as_of", "customer_id", "count_7d", "mean_amount_7d", "count
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time of day, weekday and trailing customer and terminal activity per clean row."""
-    return feats.build_features(clean_rows(spark, data_dir))
+    # The filled rows feed three branches, so they are written once.
+    return feats.build_features(stage(clean_rows(spark, data_dir), "filled-rows"))
+
+
+def retraining_set(spark: SparkSession, data_dir: str, cutoff: str = VALID_END, output_dir: str | None = None) -> DataFrame:
+    """Features and labels for retraining, with nothing in them that was unknown at ``cutoff``.
+
+    Rows, fill profiles and feedback end before the cutoff. ``term_fraud_30d`` counts a terminal's frauds from 37 to 7 days before
+    the row, as fraud becomes known late. Written under ``cutoff=...``; a rerun replaces only that cutoff.
+    """
+    before = lambda c: F.col(c) < F.to_timestamp(F.lit(cutoff))
+    known = staged_profile_rows(spark, data_dir).where(before("tx_datetime"))
+    rows = stage(chains.clean_training(raw_table(spark, data_dir), profile_input=known).rows, "filled-rows")
+    frauds = feats.count_between(rows, "terminal_id", F.col("tx_fraud") == 1, 7, 37)
+    verdicts = latest_verdicts(read_table(spark, data_dir, FEEDBACK).where(before("received_at"))).select("transaction_id", "feedback_label")
+    table = (
+        feats.build_features(rows, keep=["tx_fraud"]).withColumn("_epoch", F.unix_seconds("tx_datetime"))
+        .join(frauds, ["terminal_id", "_epoch"], "left").join(verdicts, "transaction_id", "left")
+        .withColumn("term_fraud_30d", F.col("events").cast("bigint")).withColumn("label", F.coalesce("feedback_label", "tx_fraud"))
+    )
+    columns = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", *feats.feature_columns(), "term_fraud_30d", "label"]
+    path = output_dir or work_dir(spark, "retraining-sets")
+    part = os.path.join(path, f"cutoff={cutoff[:10]}T{cutoff[11:].replace(':', '')}")
+    table.select(*columns).write.mode("overwrite").parquet(part)
+    return spark.read.parquet(part)
 
 
 def write_snapshots(snapshots: DataFrame, store_dir: str) -> None:

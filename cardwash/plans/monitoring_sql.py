@@ -7,7 +7,7 @@ they check the distributed formulations of the Spark jobs.
 
 from __future__ import annotations
 
-from cardwash.plans.cleaning_sql import CLEAN_CHAIN
+from cardwash.plans.cleaning_sql import CLEAN_CHAIN, CLEAN_INCREMENTAL_SQL, PROFILE_ROWS_SQL, repaired_sql
 
 LABELED_CTES = f"""{CLEAN_CHAIN},
 reqs AS (SELECT DISTINCT ON (request_id) * FROM prediction_log),
@@ -221,3 +221,68 @@ SELECT r.model_version, r.day, d.decile, r.n AS requests, r.score, l.score AS tr
          SELECT count(*) FROM reqs q WHERE q.model_version = r.model_version AND q.day = r.day AND q.score <= l.score) / r.n END AS share_below
 FROM ranked r JOIN deciles d ON r.rn = (d.decile * r.n + 9) // 10
 LEFT JOIN limits l ON l.model_version = r.model_version AND l.decile = d.decile"""
+
+PROMOTE_MODEL_SQL = f"""{LABELED_CTES},
+last_scores AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_version, transaction_id ORDER BY scored_at DESC, request_id DESC) AS rn
+                 FROM lp) WHERE rn = 1
+),
+shared AS (
+  SELECT c.model_version AS candidate, c.label, c.score, c.decision, d.score AS own_score, d.decision AS own_decision
+  FROM last_scores c JOIN last_scores d ON c.transaction_id = d.transaction_id AND d.model_version = 'fraud-lr-1.4.0'
+  WHERE c.model_version <> 'fraud-lr-1.4.0'
+),
+sides AS (
+  SELECT candidate, 'new' AS side, score, label FROM shared UNION ALL SELECT candidate, 'own', own_score, label FROM shared
+),
+steps AS (SELECT candidate, side, score, sum(label) AS pos, sum(1 - label) AS neg FROM sides GROUP BY ALL),
+curve AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER p AS p_all, sum(neg) OVER p AS n_all
+  FROM steps WINDOW w AS (PARTITION BY candidate, side ORDER BY score DESC ROWS UNBOUNDED PRECEDING), p AS (PARTITION BY candidate, side)
+),
+areas AS (
+  SELECT candidate, side,
+         CASE WHEN max(p_all) > 0 AND max(n_all) > 0 THEN sum(pos * (n_all - fp + neg / 2)) / (max(p_all) * max(n_all)) END AS roc,
+         CASE WHEN max(p_all) > 0 AND max(n_all) > 0 THEN sum(pos / p_all * (tp / (tp + fp) +
+              CASE WHEN tp + fp > pos + neg THEN (tp - pos) / (tp + fp - pos - neg) ELSE tp / (tp + fp) END) / 2) END AS pr
+  FROM curve GROUP BY candidate, side
+)
+SELECT v.candidate, (SELECT count(*) FROM shared s WHERE s.candidate = v.candidate) AS transactions,
+       (SELECT count(*) FROM shared s WHERE s.candidate = v.candidate AND label = 1) AS frauds,
+       a.roc AS roc_auc, b.roc AS deployed_roc_auc, a.pr AS pr_auc, b.pr AS deployed_pr_auc,
+       (SELECT count(*) FROM shared s WHERE s.candidate = v.candidate AND decision = 1 AND own_decision = 0) AS newly_blocked,
+       (SELECT count(*) FROM shared s WHERE s.candidate = v.candidate AND decision = 0 AND own_decision = 1) AS newly_passed,
+       coalesce(a.roc - b.roc > 0.000001 AND a.pr - b.pr > 0.000001, false) AS promote
+FROM (SELECT DISTINCT model_version AS candidate FROM prediction_log WHERE model_version <> 'fraud-lr-1.4.0') v
+LEFT JOIN areas a ON a.candidate = v.candidate AND a.side = 'new' LEFT JOIN areas b ON b.candidate = v.candidate AND b.side = 'own'"""
+
+SCORE_NEW_FILES_SQL = f"""WITH fresh AS ({CLEAN_INCREMENTAL_SQL}), snaps AS ({FEATURE_SNAPSHOT_SQL}),
+known AS (
+  SELECT f.*, s.mean_amount_30d FROM fresh f LEFT JOIN snaps s ON s.customer_id = f.customer_id
+    AND s.as_of = least(date_trunc('day', f.tx_datetime), TIMESTAMP '2023-09-01')
+  WHERE f.tx_datetime IS NOT NULL
+),
+scored AS (
+  SELECT *, 1 / (1 + exp(-(-6 + coalesce(ln(1 + tx_amount), 0) - 0.4 * coalesce(ln(1 + mean_amount_30d), 0)
+              + CASE WHEN hour(tx_datetime) < 6 OR hour(tx_datetime) >= 22 THEN 1.5 ELSE 0 END))) AS score FROM known
+)
+SELECT transaction_id, customer_id, tx_datetime, tx_amount, source_file, 'given-1' AS model_version, score, 0.3::DOUBLE AS threshold,
+       CASE WHEN score >= 0.3 THEN 1 ELSE 0 END AS decision FROM scored"""
+
+_KNOWN_ROWS = PROFILE_ROWS_SQL.replace("WHERE tx_datetime", f"WHERE {repaired_sql('tx_datetime')} < TIMESTAMP '2023-08-01' AND tx_datetime")
+_KNOWN_FEATURES = BUILD_FEATURES_SQL.replace(PROFILE_ROWS_SQL, _KNOWN_ROWS).replace("SELECT transaction_id, customer_id, terminal_id, tx_datetime, tx_amount,\n       hour", "SELECT tx_fraud, transaction_id, customer_id, terminal_id, tx_datetime, tx_amount,\n       hour")
+
+RETRAINING_SET_SQL = f"""WITH features AS MATERIALIZED ({_KNOWN_FEATURES}),
+verdicts AS (
+  SELECT * FROM (
+    SELECT transaction_id, lab, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, feedback_id DESC) AS rn
+    FROM (SELECT *, CASE lower(trim(verdict, ' ' || chr(9))) WHEN 'fraud' THEN 1 WHEN 'legit' THEN 0 END AS lab FROM feedback)
+    WHERE lab IS NOT NULL AND received_at < TIMESTAMP '2023-08-01') WHERE rn = 1
+),
+frauds AS (SELECT terminal_id, tx_datetime FROM features WHERE tx_fraud = 1)
+SELECT f.* EXCLUDE (tx_fraud),
+       CASE WHEN terminal_id IS NOT NULL THEN (
+         SELECT count(*) FROM frauds x WHERE x.terminal_id = f.terminal_id
+           AND x.tx_datetime BETWEEN f.tx_datetime - INTERVAL 37 DAY AND f.tx_datetime - INTERVAL 7 DAY) END AS term_fraud_30d,
+       coalesce(v.lab, f.tx_fraud) AS label
+FROM features f LEFT JOIN verdicts v ON f.transaction_id = v.transaction_id"""

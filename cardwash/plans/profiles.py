@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwash.functions.filekeys import base_name, month_text, normalise_month
+from cardwash.functions.validity import valid_amount, valid_terminal
 from cardwash.operators import profiles as stats
+from cardwash.operators.quality import cast_to_schema
 from cardwash.plans.cleaning import staged_profile_rows
-from cardwash.schema import CUSTOMER_PROFILE_SCHEMA
-from cardwash.session import work_dir
+from cardwash.plans.incremental import read_new_files
+from cardwash.schema import CUSTOMER_PROFILE_SCHEMA, SOURCE_FILE
+from cardwash.session import stage, work_dir
 from cardwash.sources.stores import read_versioned, write_versioned
 from cardwash.sources.tables import PROFILE_HISTORY, read_table
 
@@ -84,3 +88,25 @@ def refresh_profile_store(spark: SparkSession, data_dir: str, store_dir: str | N
     fresh = stats.customer_profile(staged_profile_rows(spark, data_dir))
     history = read_table(spark, data_dir, PROFILE_HISTORY)
     return refresh_store(spark, store, fresh, seed=history.select(*CUSTOMER_PROFILE_SCHEMA.fieldNames()))
+
+
+def fill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of new raw files, how far customers' medians and modal terminals have moved from the stored profile."""
+    rows = cast_to_schema(read_new_files(spark, data_dir)).where(F.col("customer_id").isNotNull())
+    month = normalise_month(month_text(base_name(F.col(SOURCE_FILE))))
+    stored = read_table(spark, data_dir, PROFILE_HISTORY).select(
+        F.col("customer_id").alias("known"), F.col("median_amount").alias("old_median"), F.col("terminal_id").alias("old_terminal"))
+    # A customer of each month counts as a customer of its own, so one pass fits the profiles of all months.
+    by_month = stage(rows.select(F.struct(month.alias("month_key"), "customer_id").alias("customer_id"), "terminal_id", "tx_amount"), "new-rows")
+    seen = stats.customer_profile(by_month).select("customer_id.*", "median_amount", "terminal_id").join(stored, F.col("customer_id") == F.col("known"), "left")
+    change = F.when(valid_amount(F.col("median_amount")) & valid_amount(F.col("old_median")), F.col("median_amount") / F.col("old_median") - 1)
+    moved = F.when(valid_terminal(F.col("terminal_id")) & valid_terminal(F.col("old_terminal")), (F.col("terminal_id") != F.col("old_terminal")).cast("int"))
+    found = seen.groupBy("month_key").agg(
+        F.count(F.lit(1)).alias("batch_customers"), F.count("known").alias("known_customers"),
+        F.count(change).alias("medians_compared"), F.avg(change).alias("mean_change"), F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.count(moved).alias("terminals_compared"), F.coalesce(F.sum(moved), F.lit(0)).alias("terminals_changed"))
+    months = read_new_files(spark, data_dir).select(month.alias("month_key")).distinct()
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return months.join(found, "month_key", "left").select(
+        "month_key", zero("batch_customers"), zero("known_customers"), zero("medians_compared"), "mean_change", "mean_abs_change",
+        zero("terminals_compared"), zero("terminals_changed"))

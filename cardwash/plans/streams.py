@@ -9,12 +9,15 @@ against Kafka with a processing-time trigger.
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwash.operators import features as feats
 from cardwash.plans.cleaning import clean_rows
+from cardwash.plans.features import read_snapshots, write_snapshots
 from cardwash.schema import CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFILE_SCHEMA
 from cardwash.session import stage, work_dir
 from cardwash.sources.stores import path_exists
@@ -24,6 +27,8 @@ from cardwash.streaming.topic import read_topic
 
 STREAM_VERSION = "fraud-stream-lr"
 STREAM_THRESHOLD = 0.5
+#: First and last midnight of the snapshots that the live topic keeps current.
+LIVE_SNAPSHOTS = ("2023-09-02", "2023-09-15")
 
 
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +111,42 @@ def stream_peak_rate(spark: SparkSession, data_dir: str, root: str | None = None
     return jobs.read_peak_rate(spark, sink).select("day", "messages", "peak_count", "peak_second")
 
 
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Per day of the live topic, how many messages came more than an hour late, and the longest delay."""
+    base = root or work_dir(spark, "stream-delays")
+    sink = os.path.join(base, "per_day")
+    jobs.start_delay_stream(topic_records(spark, data_dir), sink, os.path.join(base, "checkpoint")).awaitTermination()
+    return jobs.read_delays(spark, sink)
+
+
+def stream_feature_refresh(spark: SparkSession, data_dir: str, root: str | None = None, start: str = LIVE_SNAPSHOTS[0],
+                           end: str = LIVE_SNAPSHOTS[1]) -> DataFrame:
+    """Keep the daily customer snapshots from ``start`` to ``end`` current from the live topic, on top of the cleaned history.
+
+    Each micro-batch rewrites the snapshots that its transactions belong to, however late they come, from the daily
+    activity of the history and of all live transactions so far. So neither the cut into batches nor a restart under the same ``root`` matters.
+    """
+    base = root or work_dir(spark, "stream-features")
+    store, clean = os.path.join(base, "customer_daily"), os.path.join(base, "sink", "clean")
+    first, last = date.fromisoformat(start), date.fromisoformat(end)
+    recent = F.col("_day").between(F.lit(first - timedelta(days=30)), F.lit(last))
+    history = stage(feats.daily_activity(clean_rows(spark, data_dir)).where(recent), "daily-activity")
+    if not path_exists(spark, os.path.join(store, "_SUCCESS")):
+        write_snapshots(feats.snapshots_of_days(history, start, end), store)
+
+    def refresh(rows: DataFrame, batch_id: int) -> None:
+        # A transaction whose earlier copy comes later may have moved to another day: both days count.
+        stored = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(clean)
+        before = stored.join(rows.where("not is_new").select("transaction_id"), "transaction_id", "left_semi")
+        days = rows.select("tx_datetime").union(before.select("tx_datetime")).select(F.to_date("tx_datetime").alias("_day")).where(recent).distinct()
+        instants = {r["_day"] + timedelta(days=k) for r in days.collect() for k in range(1, 31)}
+        changed = [t for t in sorted(instants) if first <= t <= last]
+        if changed:
+            live = feats.daily_activity(jobs.read_clean(rows.sparkSession, os.path.join(base, "sink"))).where(recent)
+            snapshots = feats.snapshots_of_days(history.unionByName(live), start, end)
+            write_snapshots(snapshots.where(F.to_date("as_of").isin(changed)), store)
+
+    run_clean_stream(spark, data_dir, base, on_batch=refresh)
+    return read_snapshots(spark, store)

@@ -3,7 +3,7 @@ computed as plain batch queries over the topic archive."""
 
 from __future__ import annotations
 
-from cardwash.plans.cleaning_sql import _amount, _first_valid_amount, _first_valid_terminal, repaired_sql
+from cardwash.plans.cleaning_sql import CLEAN_TRAINING_SQL, _amount, _first_valid_amount, _first_valid_terminal, repaired_sql
 from cardwash.plans.monitoring_sql import SNAPSHOT_CTES
 
 MESSAGES_CTE = """
@@ -83,3 +83,25 @@ ranked AS (
   FROM per_second
 )
 SELECT day, CAST(messages AS BIGINT) AS messages, n AS peak_count, second AS peak_second FROM ranked WHERE rn = 1"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""WITH {MESSAGES_CTE},
+timed AS (
+  SELECT "timestamp", CASE WHEN json_type(txt) = 'OBJECT' AND json_type(txt, '$.tx_datetime') = 'VARCHAR'
+                           THEN json_extract_string(txt, '$.tx_datetime') END AS dt_text FROM checked
+),
+delays AS (SELECT CAST("timestamp" AS DATE) AS day, epoch_us("timestamp") - epoch_us({repaired_sql('dt_text')}) AS delay FROM timed)
+SELECT day, count(*) AS messages, count(delay) AS timed_messages, count(*) FILTER (WHERE delay > 3600000000) AS late_messages,
+       max(delay) / 1e6 AS max_delay_seconds FROM delays GROUP BY day"""
+
+STREAM_FEATURE_REFRESH_SQL = f"""WITH arrived AS ({STREAM_CLEAN_SQL}), history AS ({CLEAN_TRAINING_SQL}),
+active AS (
+  SELECT customer_id, tx_datetime, tx_amount FROM history WHERE tx_datetime IS NOT NULL AND customer_id IS NOT NULL
+  UNION ALL SELECT customer_id, tx_datetime, tx_amount FROM arrived WHERE tx_datetime IS NOT NULL AND customer_id IS NOT NULL
+),
+snap AS (SELECT range AS as_of FROM range(TIMESTAMP '2023-09-02', TIMESTAMP '2023-09-16', INTERVAL 1 DAY))
+SELECT s.as_of, a.customer_id,
+       count(*) FILTER (WHERE a.tx_datetime >= s.as_of - INTERVAL 7 DAY) AS count_7d,
+       avg(a.tx_amount) FILTER (WHERE a.tx_datetime >= s.as_of - INTERVAL 7 DAY) AS mean_amount_7d,
+       count(*) AS count_30d, avg(a.tx_amount) AS mean_amount_30d, max(a.tx_datetime) AS last_tx_at
+FROM snap s JOIN active a ON a.tx_datetime >= s.as_of - INTERVAL 30 DAY AND a.tx_datetime < s.as_of
+GROUP BY s.as_of, a.customer_id"""

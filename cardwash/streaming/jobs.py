@@ -33,6 +33,8 @@ from cardwash.operators.impute import customer_source, fill_invalid, global_sour
 from cardwash.streaming.topic import parse_records, with_repaired
 
 CLEAN_COLUMNS = ["transaction_id", "tx_datetime", "customer_id", "terminal_id", "tx_amount", "received_at", "month_year"]
+#: A message is late when it arrives more than an hour after its transaction.
+LATE_MICROS = 3600 * 1_000_000
 PAYLOAD = ["tx_datetime_text", "customer_id", "terminal_id", "tx_amount"]
 
 
@@ -170,3 +172,28 @@ def read_peak_rate(spark: SparkSession, sink_dir: str) -> DataFrame:
     best = per_second.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     totals = per_second.groupBy("day").agg(F.sum("n").cast("bigint").alias("messages"))
     return totals.join(best.select("day", F.col("n").cast("bigint").alias("peak_count"), F.col("second").alias("peak_second")), "day")
+
+
+def start_delay_stream(records: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Start the stream that sums up, per day of arrival, how late messages come after their transaction.
+
+    State is one row per day, and no watermark drops a message.
+    """
+    timed = with_repaired(parse_records(records))
+    delay = F.unix_micros("timestamp") - F.unix_micros("tx_datetime")
+    per_day = timed.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count(delay).alias("timed_messages"),
+        F.coalesce(F.sum((delay > LATE_MICROS).cast("int")), F.lit(0)).cast("bigint").alias("late_messages"),
+        (F.max(delay) / 1e6).alias("max_delay_seconds"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch={batch_id:012d}"))
+
+    writer = per_day.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")).start()
+
+
+def read_delays(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The latest sums of each day, which are those over the most messages."""
+    columns = ["messages", "timed_messages", "late_messages", "max_delay_seconds"]
+    return spark.read.parquet(sink_dir).groupBy("day").agg(F.max(F.struct(*columns)).alias("last")).select("day", "last.*")
