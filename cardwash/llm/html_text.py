@@ -1,9 +1,9 @@
 """Main text of web pages, by agreement among the pages of a host.
 
-Each page names the container that holds most of its running text, as a path of tags
-and classes. The pages of a host vote, and the path that most of them name is then
-used for every page of the host; a page that lacks it falls back on its own choice.
-Pages of one site share a template, so short or odd pages gain from the others.
+Each page names the container that holds its running text, as a path of tags
+and classes. The pages of a host vote, and of the paths with enough votes each page takes the one that more of them name,
+if it holds about all of the page's running text. A page that they do not fit keeps its own choice.
+Pages of one site share a few templates, so short or odd pages gain from the others.
 """
 
 from __future__ import annotations
@@ -41,13 +41,27 @@ ASIDE_WORDS = set(
     "related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo search".split()
 )
+# Words that tell how an element is, not what: a post that is "share-enabled" or "has-sidebar" is still a post.
+STATE_WORDS = set("enabled disabled has with without no not is on off open closed free allowed hidden".split())
+#: Share of a host's votes that a path needs, and the share of a page's running text that it must hold.
+MIN_VOTES, MIN_TEXT = 0.05, 0.9
+
+
+def is_aside(names: list[str]) -> bool:
+    """Whether a class, id or role among ``names`` stands for a part that is no article."""
+    for name in " ".join(names).split():
+        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()))
+        if words & ASIDE_WORDS and not words & STATE_WORDS:
+            return True
+    return False
 
 
 class Page:
     """Text blocks of a page in order, each with the element it stands in."""
 
     def __init__(self, html: str):
-        self.parent, self.path, self.aside, self.tag = [-1], [""], [False], [""]
+        self.parent, self.path, self.aside, self.tag = [-1], [0], [False], [""]
+        self.paths: dict[tuple[int, str], int] = {}  # numbers of paths, by the path above and the last step
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters inside links
         self._stack, self._text, self._linked, self._in_link = [0], [], 0, 0
         at = 0
@@ -86,13 +100,12 @@ class Page:
         if tag in VOID:
             return
         names = {k.lower(): v.strip("\"'") for k, v in NAMES.findall(attributes)} if "=" in attributes else {}
-        words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(names.values())).lower()))
         above = self._stack[-1]
-        classes = sorted({c for c in re.sub(r"\d+", "", names.get("class", "")).split() if c})
+        classes = sorted({c for c in re.sub(r"[\d>]+", "", names.get("class", "")).split() if c})
         self.parent.append(above)
         self.tag.append(tag)
-        self.path.append(f"{self.path[above]}>{'.'.join([tag, *classes])}")
-        self.aside.append(self.aside[above] or tag in ASIDE_TAGS or tag != "body" and bool(words & ASIDE_WORDS))
+        self.path.append(self.paths.setdefault((self.path[above], ".".join([tag, *classes])), len(self.paths) + 1))
+        self.aside.append(self.aside[above] or tag in ASIDE_TAGS or tag != "body" and bool(names) and is_aside(list(names.values())))
         self._stack.append(len(self.tag) - 1)
 
     def _end(self, tag: str, _: str) -> None:
@@ -107,34 +120,58 @@ class Page:
                 break
 
     def best_container(self) -> str:
-        """Path of the container with most running text: a block counts fully for the nearest
-        container around it, half for the next, and so on; links count against it."""
+        """Path of the container of the running text.
+
+        A block counts fully for the nearest container around it, half for the next, and so on; links count against it. From
+        the best one it goes on to the containers around it, short of the body, as long as they add running text.
+        """
         scores: Counter[int] = Counter()
+        held: Counter[int] = Counter()  # running text anywhere in an element
         for element, text, linked in self.blocks:
-            gain = len(text) - 2 * linked
-            while element > 0 and abs(gain) >= 1 and not self.aside[element]:
-                if self.tag[element] in CONTAINERS:
+            whole = gain = len(text) - 2 * linked
+            while element > 0 and not self.aside[element] and (whole > 0 or abs(gain) >= 1):
+                held[element] += max(0, whole)
+                if self.tag[element] in CONTAINERS and abs(gain) >= 1:
                     scores[element] += gain
                     gain /= 2
                 element = self.parent[element]
-        top = max(scores.items(), key=lambda x: (x[1], -x[0]), default=(0, 0))
-        return self.path[top[0]] if top[1] > 0 else ""
-
-    def text_in(self, path: str) -> str:
-        """Blocks inside the elements with this path, without those aside from the article."""
+        top, score = max(scores.items(), key=lambda x: (x[1], -x[0]), default=(0, 0))
+        if score <= 0:
+            return ""
+        above = self.parent[top]
+        while above > 0 and self.tag[above] not in ("body", "html"):
+            if self.tag[above] in CONTAINERS and held[above] > held[top]:
+                top = above
+            above = self.parent[above]
+        steps, names = [], {number: step for step, number in self.paths.items()}
+        number = self.path[top]
+        while number:
+            number, step = names[number]
+            steps.append(step)
+        return ">".join(reversed(steps))
+
+    def blocks_in(self, path: str) -> list[tuple[str, int]]:
+        """Blocks inside the elements with this path, without those aside from the article, and their characters in links."""
+        number = 0
+        for step in path.split(">") if path else ():
+            number = self.paths.get((number, step), -1)
         inside = [path == ""]  # a page without containers is one itself
         for parent, own in zip(self.parent[1:], self.path[1:]):
-            inside.append(inside[parent] or own == path)
-        return "\n".join(text for element, text, _ in self.blocks if inside[element] and not self.aside[element])
+            inside.append(inside[parent] or own == number)
+        return [(text, linked) for element, text, linked in self.blocks if inside[element] and not self.aside[element]]
 
 
-def main_text(html: str, host_path: str | None) -> str:
+def main_text(html: str, host_paths: list[str]) -> str:
+    """Text of the first of the paths, or else of the page's own choice, that holds about as much running text as any."""
     page = Page(html)
-    return (host_path and page.text_in(host_path)) or page.text_in(page.best_container())
+    found = [page.blocks_in(path) for path in [*host_paths, page.best_container()]]
+    running = [sum(max(0, len(text) - 2 * linked) for text, linked in blocks) for blocks in found]
+    blocks = next(b for b, n in zip(found, running) if n >= MIN_TEXT * max(running) and (b or not max(running)))
+    return "\n".join(text for text, _ in blocks or found[-1])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """``(host, path)``: the container path that most pages of each host name. Ties go to the first path."""
+    """``(host, paths)``: the container paths that a twentieth of a host's pages or more name, most votes first."""
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             votes = Counter((host, Page(html).best_container()) for host, html in zip(*(c.to_pylist() for c in batch.columns)))
@@ -142,9 +179,11 @@ def host_paths(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"host": hosts, "path": paths, "votes": list(votes.values())})
 
     votes = pages.select("host", "html").mapInArrow(vote, "host string, path string, votes long").where("path != ''")
-    rank = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
     counted = votes.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    return counted.withColumn("rank", F.row_number().over(rank)).where("rank = 1").select("host", "path")
+    share = F.col("votes") / F.sum("votes").over(Window.partitionBy("host"))
+    enough = counted.withColumn("share", share).where(F.col("share") >= MIN_VOTES)
+    ordered = F.sort_array(F.collect_list(F.struct((-F.col("share")).alias("rank"), "path")))  # twenty at most
+    return enough.groupBy("host").agg(F.transform(ordered, lambda x: x["path"]).alias("paths"))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
@@ -161,9 +200,9 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
-            texts = [main_text(html, path) for html, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(html, paths or []) for html, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], [id_column, "url", "text"])
 
     kind = pages.schema[id_column].dataType.simpleString()
-    joined = named.join(paths, "host", "left").select(F.col(id_column), "url", "html", "path")
+    joined = named.join(paths, "host", "left").select(F.col(id_column), "url", "html", "paths")
     return joined.mapInArrow(extract, f"`{id_column}` {kind}, url string, text string")

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwash.llm import html_text, quality, secrets, toxicity
@@ -138,3 +139,28 @@ def test_article_text_by_the_path_of_its_host(spark):
     body = "First paragraph, long enough to count é.\nSecond bold text more\none\ntwo"
     assert found == Counter({**{(i, f"Title & {i}\n{body}"): 1 for i in range(5)}, (5, ""): 1, (6, ""): 1, (7, ""): 1, (8, "plain < text"): 2})
     assert html_text.extract_main_text(pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("article", [
+    "<article><div class=lead>{0}</div><div class=text>{1}</div></article>",
+    "<div class=post><h1>{0}</h1><div class=part><p>{1}</div></div>",
+    "<div class='post share-enabled has-sidebar'><p>{0}<p>{1}</div>",
+    "<div class=post><div class=section>{0}</div><div class=section>{1}</div></div>",
+])
+def test_articles_of_several_parts_come_back_whole(article):
+    first, second = "A lead that says what follows.", "The text itself, which is much longer than the lead. " * 9
+    page = f"<body><nav>Home About</nav><div id=wrap>{article.format(first, second)}<div class=social-share>Tell others</div></div></body>"
+    assert html_text.main_text(page, []) == f"{first}\n{second.strip()}"
+
+
+def test_each_template_of_a_host_counts(spark):
+    text = lambda i: f"Sentence number {i} of this made-up page. " * 20
+    page = lambda i: f"<div class=old><p>{text(i)}</div>" if i % 5 else f"<div class=old>Teaser</div><main class=new><p>{text(i)}</main>"
+    pages = spark.createDataFrame([(i, "http://h.example/x", page(i)) for i in range(50)], "page_id long, url string, html string")
+    for r in html_text.extract_main_text(pages).collect():
+        assert text(r.page_id).strip() in r.text
+
+
+def test_deep_nesting_takes_little_memory():
+    page = html_text.Page("<div>" * 20_000 + "deep text " * 20)
+    assert len(page.paths) == 20_000 and page.blocks_in(page.best_container())
