@@ -59,27 +59,29 @@ def invalid_value_report(raw: DataFrame) -> DataFrame:
     """Per raw file: rows, duplicate rows, stray headers and invalid cells.
 
     Duplicates are counted over the raw text of the nine data columns within a
-    file. The first aggregation folds identical rows (map-side), so every
-    class count below is weighted by the number of copies; the second is a
-    small per-file aggregation.
+    file. Cells are judged and summed where they are read; only a digest of each
+    row is sent on, to count the distinct ones.
     """
-    grouped = raw.groupBy(SOURCE_FILE, *DATA_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    typed = cast_to_schema(grouped)
+    cell = lambda c: F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+    digest = F.unhex(F.sha2(F.concat(*map(cell, DATA_COLUMNS)), 256))
+    distinct = raw.select(SOURCE_FILE, digest.alias("_digest")).distinct().groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_distinct"))
     repaired = repair_timestamp(F.col("tx_datetime"))
 
-    def weighted(flag):
-        return F.sum(F.when(flag, F.col("copies")).otherwise(F.lit(0))).cast("bigint")
-
-    return typed.groupBy(SOURCE_FILE).agg(
-        F.sum("copies").cast("bigint").alias("row_count"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
-        weighted(F.col("tx_datetime") == F.lit(HEADER_TIME_TEXT)).alias("header_rows"),
-        weighted(F.col("customer_id").isNull()).alias("null_customer"),
-        weighted(repaired.isNull()).alias("bad_timestamp"),
-        weighted(invalid_terminal(F.col("terminal_id"))).alias("invalid_terminal"),
-        weighted(invalid_amount(F.col("tx_amount"))).alias("invalid_amount"),
-        weighted(F.col("tx_fraud").isNull() | F.col("tx_fraud_scenario").isNull()).alias("missing_label"),
+    def rows_where(flag):
+        return F.sum(F.when(flag, 1).otherwise(0)).cast("bigint")
+
+    counts = cast_to_schema(raw).groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        rows_where(F.col("tx_datetime") == F.lit(HEADER_TIME_TEXT)).alias("header_rows"),
+        rows_where(F.col("customer_id").isNull()).alias("null_customer"),
+        rows_where(repaired.isNull()).alias("bad_timestamp"),
+        rows_where(invalid_terminal(F.col("terminal_id"))).alias("invalid_terminal"),
+        rows_where(invalid_amount(F.col("tx_amount"))).alias("invalid_amount"),
+        rows_where(F.col("tx_fraud").isNull() | F.col("tx_fraud_scenario").isNull()).alias("missing_label"),
     )
+    return counts.join(distinct, SOURCE_FILE).select(
+        SOURCE_FILE, "row_count", (F.col("row_count") - F.col("_distinct")).alias("duplicate_rows"), "header_rows", "null_customer",
+        "bad_timestamp", "invalid_terminal", "invalid_amount", "missing_label")
 
 
 def training_drop_report(typed: DataFrame) -> DataFrame:
