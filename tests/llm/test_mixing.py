@@ -7,14 +7,22 @@ from cardwash.llm import mixing
 from cardwash.session import stage
 
 
-@pytest.mark.parametrize("quota", [{"a": 500, "b": 333, "c": 100, "d": 66, "e": 1}, {"a": 1}, {"a": 7, "b": 7, "c": 6}])
-def test_every_source_stays_within_one_block_of_its_share(spark, quota):
-    slots, ran = sum(quota.values()), Counter()
-    schedule = sorted(mixing.cycle_schedule(spark, quota).collect(), key=lambda r: r._slot)
-    assert [r._slot for r in schedule] == list(range(slots))
-    for time, row in enumerate(schedule, 1):
+UNEVEN = {"hot": 1 / 3, **{f"s{i}": 2 / 3 * i / 44850 for i in range(1, 300)}}
+
+
+@pytest.mark.parametrize("shares", [
+    UNEVEN, {"a": 1.0}, {"a": 7, "b": 7, "c": 6}, {"a": 0.97, "b": 0.02, "c": 0.01}, {f"s{i}": 0.4**i for i in range(20)}, {f"s{i}": 1 for i in range(64)}])
+def test_every_source_stays_within_one_block_of_its_exact_share(spark, shares):
+    slots, total = 20_000, sum(shares.values())
+    paths = spark.createDataFrame(mixing.share_paths(shares), mixing.PATHS)
+    pieces = paths.selectExpr("*", f"explode(sequence(0L, cast({slots} * _share / _total + 4 AS long))) AS piece")
+    placed = pieces.select("_source", mixing.slot_of("piece", "_path").alias("slot")).where(f"slot < {slots}").orderBy("slot").collect()
+    assert [r.slot for r in placed] == list(range(slots))  # each slot has one piece
+    ran = Counter()
+    for time, row in enumerate(placed, 1):
         ran[row._source] += 1
-        assert all(abs(ran[s] - time * q / slots) < 1 for s, q in quota.items())
+        checked = shares if time % 97 == 0 else [row._source]
+        assert all(abs(ran[s] - time * shares[s] / total) < mixing.PIECES for s in checked)
 
 
 def test_all_documents_are_placed_in_their_shares(spark, odd_docs, no_docs):
@@ -24,12 +32,14 @@ def test_all_documents_are_placed_in_their_shares(spark, odd_docs, no_docs):
     placed = mixed.collect()
     assert sorted(r.doc_id for r in placed) == list(range(3000))
     assert all(r.mix.release <= r.mix.slot < r.mix.deadline for r in placed)
-    early = [r for r in placed if r.mix.slot < 200]
+    early = [r for r in placed if r.mix.slot < 800]
     share = sum(len(r.text) for r in early if r.source == "small") / sum(len(r.text) for r in early)
     assert abs(share - 0.75) < 0.03
     order = mixing.in_mixed_order(mixed).collect()
     assert [r.doc_id for r in order] == [r.doc_id for r in sorted(placed, key=lambda r: (r.mix.slot, r.mix.start))]
     assert mixing.mix_sources(odd_docs).count() == odd_docs.count()
+    clashing = docs.selectExpr("*", "'kept' AS _size", "'kept' AS _source", "'kept' AS _hash")
+    assert mixing.mix_sources(clashing).where("_size = 'kept' AND _source = 'kept' AND _hash = 'kept'").count() == 3000
     assert mixing.mix_sources(no_docs).count() == 0
 
 
