@@ -40,12 +40,12 @@ def latest_prediction(log: DataFrame) -> DataFrame:
 
 
 def transaction_labels(clean: DataFrame) -> DataFrame:
-    """Per transaction id, its fraud label when all its clean rows agree."""
+    """Per transaction id, its fraud label when all its clean rows agree, and its largest amount."""
     return (
         clean.groupBy("transaction_id")
-        .agg(F.min("tx_fraud").alias("_lo"), F.max("tx_fraud").alias("_hi"))
+        .agg(F.min("tx_fraud").alias("_lo"), F.max("tx_fraud").alias("_hi"), F.max("tx_amount").alias("amount"))
         .where(F.col("_lo") == F.col("_hi"))
-        .select("transaction_id", F.col("_lo").alias("label"))
+        .select("transaction_id", F.col("_lo").alias("label"), "amount")
     )
 
 

@@ -390,3 +390,31 @@ SELECT m.month_key, count(s.customer_id) AS batch_customers, count(s.known) AS k
        avg(s.change) AS mean_change, avg(abs(s.change)) AS mean_abs_change, count(s.moved) AS terminals_compared,
        count(*) FILTER (WHERE s.moved) AS terminals_changed
 FROM (SELECT DISTINCT month_key FROM dated) m LEFT JOIN seen s ON m.month_key = s.month_key GROUP BY m.month_key"""
+
+FILL_BACKTEST_SQL = f"""WITH {TYPED_SQL},{DEDUP_SQL},{PROFILE_ROWS_SQL},
+timed AS (
+  SELECT strftime(tx_datetime, '%Y-%m') AS month_year, customer_id, CASE WHEN terminal_id >= 0 THEN terminal_id END AS terminal_id,
+         CASE WHEN tx_amount > 0 THEN tx_amount END AS tx_amount
+  FROM prow WHERE tx_datetime IS NOT NULL
+),
+months AS (SELECT DISTINCT month_year AS m FROM timed),
+known AS (SELECT m, timed.* FROM months JOIN timed ON month_year < m),
+own_amounts AS (SELECT m, customer_id, quantile_disc(tx_amount, 0.5) AS amount FROM known WHERE tx_amount IS NOT NULL GROUP BY ALL),
+all_amounts AS (SELECT m, quantile_disc(tx_amount, 0.5) AS amount FROM known WHERE tx_amount IS NOT NULL GROUP BY ALL),
+own_terminals AS (
+  SELECT m, customer_id, terminal_id FROM known WHERE terminal_id IS NOT NULL GROUP BY m, customer_id, terminal_id HAVING count(*) > 1
+  QUALIFY row_number() OVER (PARTITION BY m, customer_id ORDER BY count(*) DESC, terminal_id) = 1
+),
+all_terminals AS (
+  SELECT m, terminal_id FROM known WHERE terminal_id IS NOT NULL GROUP BY m, terminal_id
+  QUALIFY row_number() OVER (PARTITION BY m ORDER BY count(*) DESC, terminal_id) = 1
+)
+SELECT t.month_year, count(t.terminal_id) AS terminals,
+       count(*) FILTER (WHERE t.terminal_id = coalesce(ot.terminal_id, gt.terminal_id)) AS terminal_hits,
+       count(*) FILTER (WHERE t.terminal_id = gt.terminal_id) AS global_hits, count(t.tx_amount) AS amounts,
+       avg(abs(t.tx_amount - coalesce(oa.amount, ga.amount))) AS mean_error, avg(abs(t.tx_amount - ga.amount)) AS global_mean_error
+FROM timed t
+LEFT JOIN own_amounts oa ON oa.m = t.month_year AND oa.customer_id = t.customer_id
+LEFT JOIN own_terminals ot ON ot.m = t.month_year AND ot.customer_id = t.customer_id
+LEFT JOIN all_amounts ga ON ga.m = t.month_year LEFT JOIN all_terminals gt ON gt.m = t.month_year
+WHERE t.month_year > (SELECT min(m) FROM months) GROUP BY t.month_year"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwash.operators import backtests, calibration
 from cardwash.operators import monitoring as mon
 from cardwash.plans.cleaning import TRAIN_END, clean_rows
 from cardwash.session import work_dir
@@ -74,6 +75,22 @@ def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.select_threshold(mon.confusion_by_threshold(labeled(spark, data_dir)))
 
 
+def threshold_backtest(spark: SparkSession, data_dir: str, cap: float = mon.MONTHLY_LOSS_CAP) -> DataFrame:
+    """Whether thresholds chosen on past months met the business targets in the month that followed."""
+    labels = mon.transaction_labels(clean_rows(spark, data_dir))
+    requests = mon.distinct_requests(prediction_log(spark, data_dir)).join(labels, "transaction_id")
+    return backtests.threshold_backtest(requests, cap=cap)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fraud probability behind each range of a model version's scores, stored for scoring jobs.
+
+    ``calibration.with_probability`` applies the stored table to scored rows.
+    """
+    store = store_dir or os.path.join(work_dir(spark, "calibration"), "calibration")
+    return spark.read.parquet(write_versioned(calibration.score_calibration(labeled(spark, data_dir)), store))
+
+
 def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.decisions_by_month(clean_rows(spark, data_dir), mon.latest_prediction(prediction_log(spark, data_dir)))
 

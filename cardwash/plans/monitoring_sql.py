@@ -286,3 +286,41 @@ SELECT f.* EXCLUDE (tx_fraud),
            AND x.tx_datetime BETWEEN f.tx_datetime - INTERVAL 37 DAY AND f.tx_datetime - INTERVAL 7 DAY) END AS term_fraud_30d,
        coalesce(v.lab, f.tx_fraud) AS label
 FROM features f LEFT JOIN verdicts v ON f.transaction_id = v.transaction_id"""
+
+THRESHOLD_BACKTEST_SQL = f"""{LABELED_CTES},
+tx_amounts AS (SELECT transaction_id, max(tx_amount) AS amount FROM clean GROUP BY transaction_id),
+rows AS (
+  SELECT lp.model_version, strftime(scored_at, '%Y-%m') AS month, score, label,
+         CASE WHEN label = 1 THEN coalesce(CAST(round(amount, 2) AS DECIMAL(18,2)), 0) ELSE 0 END AS loss
+  FROM lp JOIN tx_amounts USING (transaction_id)
+),
+steps AS (
+  SELECT model_version, month, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg, sum(loss) AS loss
+  FROM rows GROUP BY ALL
+),
+curve AS (
+  SELECT model_version, month, score, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(loss) OVER w AS saved
+  FROM steps WINDOW w AS (PARTITION BY model_version, month ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+),
+months AS (SELECT model_version, month, sum(pos) AS p, sum(neg) AS n, sum(loss) AS loss FROM steps GROUP BY ALL),
+candidates AS (SELECT model_version, score, min(month) AS since FROM steps GROUP BY ALL),
+tried AS (SELECT c.*, m.month, m.p, m.n, m.loss FROM candidates c JOIN months m USING (model_version)),
+counted AS (
+  SELECT t.model_version, t.score, t.since, t.month, coalesce(k.fp, 0) AS fp, t.n - coalesce(k.fp, 0) AS tn, t.p - coalesce(k.tp, 0) AS fn,
+         t.loss - coalesce(k.saved, 0) AS missed
+  FROM tried t ASOF LEFT JOIN curve k ON k.model_version = t.model_version AND k.month = t.month AND t.score <= k.score
+),
+judged AS (
+  SELECT *, CASE WHEN fp + tn > 0 THEN fp / (fp + tn) END AS fpr, CASE WHEN fn + tn > 0 THEN fn / (fn + tn) END AS miss_rate,
+         coalesce(fpr <= 0.05, true) AND coalesce(miss_rate <= 0.02, true) AND missed <= 500000 AS passes
+  FROM counted
+),
+safe AS (
+  SELECT m.model_version, m.month, j.score FROM months m JOIN judged j ON j.model_version = m.model_version AND j.month < m.month
+  GROUP BY ALL HAVING bool_and(j.passes) AND min(j.since) < m.month
+),
+chosen AS (SELECT model_version, month, max(score) AS threshold FROM safe GROUP BY ALL)
+SELECT m.model_version, m.month, CAST(m.p + m.n AS BIGINT) AS requests, c.threshold, j.fpr, j.miss_rate,
+       CAST(j.missed AS DECIMAL(18,2)) AS missed_amount, j.passes AS held
+FROM months m LEFT JOIN chosen c ON c.model_version = m.model_version AND c.month = m.month
+LEFT JOIN judged j ON j.model_version = m.model_version AND j.month = m.month AND j.score = c.threshold"""

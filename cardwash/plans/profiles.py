@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwash.functions.filekeys import base_name, month_text, normalise_month
 from cardwash.functions.validity import valid_amount, valid_terminal
+from cardwash.operators import backtests
 from cardwash.operators import profiles as stats
 from cardwash.operators.quality import cast_to_schema
 from cardwash.plans.cleaning import staged_profile_rows
@@ -110,3 +111,8 @@ def fill_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.join(found, "month_key", "left").select(
         "month_key", zero("batch_customers"), zero("known_customers"), zero("medians_compared"), "mean_change", "mean_abs_change",
         zero("terminals_compared"), zero("terminals_changed"))
+
+
+def fill_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how well profiles of earlier months guess its known terminals and amounts."""
+    return backtests.fill_backtest(staged_profile_rows(spark, data_dir))
