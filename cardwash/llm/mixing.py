@@ -86,8 +86,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     """
     spark = docs.sparkSession
     key = lambda c: F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("-"))
-    sized = docs.select(  # the row in a column of its own, as its columns may have any names
-        F.struct("*").alias("_doc"), key(F.col(source_column)).alias("_source"), F.xxhash64(F.lit("mix"), F.col(id_column)).alias("_hash"),
+    columns = {c: f"_column{i}" for i, c in enumerate(docs.columns)}  # their own names may be those of the columns added here
+    sized = docs.select(
+        *[F.col(f"`{c}`").alias(name) for c, name in columns.items()],
+        key(F.col(source_column)).alias("_source"), F.xxhash64(F.lit("mix"), F.col(id_column)).alias("_hash"),
         F.greatest(F.length(whole_text()), F.lit(1)).cast("long").alias("_size"))
     totals = {r["_source"]: (r["size"], r["n"]) for r in sized.groupBy("_source").agg(F.sum("_size").alias("size"), F.count("*").alias("n")).collect()}
     if weights is None:
@@ -106,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         hashed.groupBy("_source", "_part").agg(F.sum("_size").alias("_sum"))
         .select("_source", "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
     )
-    within = Window.partitionBy("_source", "_part").orderBy("_hash", f"_doc.`{id_column}`").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_source", "_part").orderBy("_hash", columns[id_column]).rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         hashed.join(offsets, ["_source", "_part"])
         .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
@@ -119,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
         F.ceil(slots_for(F.col("_piece") + PIECES)).cast("long").alias("deadline"),
         slot_of("_piece", "_path").alias("slot"),
         F.col("_start").alias("start"),
-    )).select(*[F.col(f"_doc.`{c}`") for c in docs.columns if c != "mix"], "mix")
+    )).select(*[F.col(name).alias(c) for c, name in columns.items() if c != "mix"], "mix")
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
