@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from cardwash.operators import backtests, calibration
+from cardwash.operators import backtests, calibration, episodes
 from cardwash.operators.exposure import with_shared_times
 from cardwash.plans import exposure_sql, monitoring, privacy
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -94,3 +94,14 @@ def test_rows_left_by_the_hour_are_shown_by_day_or_month(spark):
     rows = spark.createDataFrame(busy + busy[:1] + day + month + alone, "customer_id long, terminal_id long, tx_datetime timestamp")
     shown = with_shared_times(rows).groupBy("time_precision").count().collect()
     assert {r.time_precision: r["count"] for r in shown} == {"hour": 6, "day": 5, "month": 5}
+
+
+def test_empty_tables_give_empty_reports(spark):
+    none = lambda columns: spark.createDataFrame([], columns)
+    clean = none("transaction_id long, customer_id long, terminal_id long, tx_datetime timestamp, tx_amount double, tx_fraud int")
+    log = none("request_id string, transaction_id long, scored_at timestamp, decision int")
+    feedback = none("feedback_id string, transaction_id long, received_at timestamp, verdict string")
+    requests = none("model_version string, scored_at timestamp, score double, label int, amount double")
+    for report in (backtests.fill_backtest(clean), backtests.threshold_backtest(requests), calibration.score_calibration(requests),
+                   episodes.fraud_episodes(clean, log, feedback), with_shared_times(clean)):
+        assert report.collect() == []
