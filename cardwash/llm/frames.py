@@ -41,6 +41,24 @@ def let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
+def in_blocks(items: Column) -> Column:
+    """An array cut into slices, about as many as each is long.
+
+    Adding to an array copies it. Steps that add within a slice, and then join the slices, copy far less than steps over the whole.
+    """
+    width = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+    return let(width, lambda w: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), w), lambda start: F.slice(items, start, w)))
+
+
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``frame`` has."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def bounded_labels(labels: DataFrame, label: str, max_rows: int, id_column: str = "doc_id") -> DataFrame:
     """``(label_id, label)`` of about ``max_rows`` labelled rows at most, for broadcasting.
 

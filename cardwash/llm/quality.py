@@ -15,7 +15,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwash.llm.frames import bounded_labels, let, whole_text
+from cardwash.llm.frames import bounded_labels, free_name, let, whole_text
 from cardwash.session import stage
 
 # Space, tab, line feed, vertical tab, form feed and carriage return part words.
@@ -80,15 +80,16 @@ def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
         return let(F.transform(w, lambda x: F.xxhash64(x)), of_hashes)
 
     chars = F.length(text)
+    by_word, by_line = free_name(docs, "_words"), free_name(docs, "_lines")
     return (
-        docs.withColumn("_words", let(words, of_words))
-        .withColumn("_lines", let(lines, lambda x: F.struct(
+        docs.withColumn(by_word, let(words, of_words))
+        .withColumn(by_line, let(lines, lambda x: F.struct(
             F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))))
         .withColumn("quality_stats", F.struct(
-            "_words.*", "_lines.*",
+            f"{by_word}.*", f"{by_line}.*",
             (chars - F.length(F.regexp_replace(text, SYMBOL_PATTERN, ""))).cast("long").alias("n_symbols"),
             (chars - F.length(F.regexp_replace(text, "[A-Z]+", ""))).cast("long").alias("n_capitals")))
-        .drop("_words", "_lines")
+        .drop(by_word, by_line)
     )
 
 

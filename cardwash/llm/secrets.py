@@ -13,11 +13,12 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwash.llm.frames import let, whole_text
+from cardwash.llm.frames import free_name, in_blocks, let, whole_text
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order that breaks ties; fewer characters than these are no key.
 KINDS = ["assign", "access", "hex", "random"]
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 MIN_ASSIGNED = 6
@@ -37,7 +38,7 @@ def find_spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     Offsets count code points, the end excluded. The text between matches gives their
     places, so each pattern passes twice over texts that match and once over others.
     """
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    empty = F.array().cast(SPANS)
 
     def step(state: Column, part: Column) -> Column:
         match = F.coalesce(part["match"], F.lit(""))
@@ -50,8 +51,17 @@ def find_spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
 
     parts = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step, lambda state: state["spans"])).otherwise(empty)
+    return F.when(text.rlike(pattern), fold_blocks(parts, "spans", empty, step)).otherwise(empty)
+
+
+def fold_blocks(items: Column, name: str, empty: Column, step) -> Column:
+    """What ``step(state, item)`` gathers in the array ``name`` of its state, whose other field ``at`` is a place in the text, first 0."""
+    def of_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias(name)), step)
+        return let(inner, lambda x: F.struct(x["at"].alias("at"), F.concat(state[name], x[name]).alias(name)))
+
+    start = F.struct(F.lit(0).alias("at"), empty.alias(name))
+    return F.aggregate(let(items, in_blocks), start, of_block, lambda state: state[name])
 
 
 def pair_index(a: Column, b: Column) -> Column:
@@ -120,19 +130,31 @@ def scan_secrets(docs: DataFrame, ratios: list[float], text_column: str = "text"
     ``secret_spans`` adds random-looking tokens that touch no span of the fixed patterns.
     A NULL or empty text has no spans. All other columns and rows stay as they are.
     """
-    text = F.col("_text")
+    text_name, random_name = free_name(docs, "_text"), free_name(docs, "_random")
+    text = F.col(text_name)
     assigned = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= MIN_ASSIGNED
     base = F.array_sort(F.concat(find_spans(text, ASSIGN, "assign", assigned), find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex")))
-    apart = lambda x: ~F.exists("base_spans", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
     return (
-        docs.withColumn("_text", whole_text(text_column))
+        docs.withColumn(text_name, whole_text(text_column))
         .withColumn("base_spans", base)
-        .withColumn("_random", find_spans(text, CANDIDATE, "random", looks_random(ratios)))
-        .withColumn("secret_spans", F.array_sort(F.concat("base_spans", F.filter("_random", apart))))
-        .drop("_text", "_random")
+        .withColumn(random_name, find_spans(text, CANDIDATE, "random", looks_random(ratios)))
+        .withColumn("secret_spans", F.array_sort(F.concat("base_spans", apart_from(F.col(random_name), F.col("base_spans")))))
+        .drop(text_name, random_name)
     )
 
 
+def apart_from(spans: Column, others: Column) -> Column:
+    """Those of ``spans``, which are in text order, that touch none of ``others``."""
+    touch = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def of_block(block: Column) -> Column:
+        reach = F.struct(F.get(block, F.lit(0))["start"].alias("start"), F.get(block, F.size(block) - 1)["end"].alias("end"))
+        near = let(reach, lambda r: F.filter(others, lambda b: touch(b, r)))
+        return let(near, lambda n: F.filter(block, lambda x: ~F.exists(n, lambda b: touch(b, x))))
+
+    return F.flatten(F.transform(in_blocks(spans), of_block))
+
+
 def span_list(spans: str) -> Column:
     """Spans as text, ``kind:start:end`` joined by commas."""
     names = F.array(*map(F.lit, KINDS))
@@ -141,12 +163,21 @@ def span_list(spans: str) -> Column:
 
 def redact(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with each span, or group of overlapping spans, replaced by ``mask``."""
+    gap = lambda whole, start, end: F.substring(whole, start + 1, end - start)
+    gaps = "array<struct<start:int,end:int>>"
+
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        between = F.array(F.struct(state["at"].alias("start"), span["start"].alias("end")))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when((span["start"] < state["at"]), state["out"]).otherwise(F.concat(state["out"], gap, F.lit(mask))).alias("out"))
+            F.when(span["start"] < state["at"], state["gaps"]).otherwise(F.concat(state["gaps"], between)).alias("gaps"))
+
+    def cut(block: Column) -> Column:
+        """The text of some gaps, from the one stretch that holds them: finding a place in a text takes longer the further in it is."""
+        first, last = F.get(block, F.lit(0))["start"], F.get(block, F.size(block) - 1)["end"]
+        return let(F.struct(first.alias("from"), gap(text, first, last).alias("text")), lambda s: F.array_join(
+            F.transform(block, lambda g: gap(s["text"], g["start"] - s["from"], g["end"] - s["from"])), mask))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    rest = F.array(F.struct(F.array_max(F.transform(spans, lambda x: x["end"])).alias("start"), F.length(text).alias("end")))
+    kept = let(F.concat(fold_blocks(spans, "gaps", F.array().cast(gaps), step), rest), in_blocks)
+    return F.when(F.size(spans) > 0, F.array_join(F.transform(kept, cut), mask)).otherwise(text)

@@ -32,7 +32,7 @@ def odd_docs(spark):
         (7, "日本語 \U0001f600 é", "ja", "c", 8), (8, "password = 'made-up-value-1'", "en", None, 29), (9, "x" * 200_000, None, "c", 1),
     ]
     frame = spark.createDataFrame(rows, DOC_COLUMNS)
-    for name in ("label", "fingerprint", "start", "mix", "score", "words", "component_id", "base_spans"):
+    for name in ("label", "fingerprint", "start", "mix", "score", "words", "component_id", "base_spans", "_text", "_random", "_Words", "_lines"):
         frame = frame.selectExpr("*", f"'extra' AS {name}")
     return frame
 

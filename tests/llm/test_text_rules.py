@@ -73,6 +73,49 @@ def test_fixed_patterns_and_random_strings(spark, odd_docs, no_docs):
     assert secrets.scan_secrets(no_docs, secrets.train_models(secrets.labelled_samples(no_docs))).count() == 0
 
 
+def plain_scan(text: str) -> list[tuple]:
+    """Spans of the fixed patterns, by the standard library."""
+    found = [("assign", m.start(), m.end()) for m in re.finditer(secrets.ASSIGN, text) if len(m[1]) >= 6]
+    found += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+    return sorted(found, key=lambda x: (x[1], secrets.KINDS.index(x[0])))
+
+
+def plain_mask(text: str, spans: list[tuple]) -> str:
+    out, at = "", 0
+    for _, start, end in spans:
+        if start >= at:
+            out += text[at:start] + "[SECRET]"
+        at = max(at, end)
+    return out + text[at:]
+
+
+def test_secrets_of_crowded_texts_match_a_plain_scan(spark):
+    """Made-up credentials, next to and inside each other; the last text holds thousands."""
+    pick = random.Random(9)
+    digits = lambda n: "".join(pick.choice("0123456789abcdef") for _ in range(n))
+    parts = [lambda: "token=" + digits(pick.randint(3, 40)), lambda: "AKIA" + "Q7" * pick.randint(6, 12), lambda: digits(pick.randint(20, 30)),
+             lambda: "é日 ", lambda: " ", lambda: "/", lambda: "API_KEY : '", lambda: "\U0001f600 word "]
+    texts = ["".join(pick.choice(parts)() for _ in range(n)) for n in [*range(60), 12_000]]
+    odd = spark.createDataFrame(list(enumerate(texts)), "n int, text string").selectExpr("*", "'extra' AS _text")
+    scanned = secrets.scan_secrets(odd, [0.0] * secrets.WIDTH**2)
+    for row in scanned.withColumn("masked", secrets.redact(F.col("text"), F.col("secret_spans"))).collect():
+        spans = [(secrets.KINDS[s.kind], s.start, s.end) for s in row.secret_spans]
+        assert spans == plain_scan(texts[row.n]) and row["_text"] == "extra"
+        assert row.masked == plain_mask(texts[row.n], spans)
+
+
+def test_random_strings_that_touch_other_secrets_are_left_out(spark):
+    span = lambda start, end: (start, 3, end)
+    pick = random.Random(3)
+    for size in (0, 1, 40, 200):
+        cuts = [sorted(pick.sample(range(2000), 2 * n)) for n in (size, size // 2 + 1)]
+        ours, others = ([span(a, b) for a, b in zip(c[::2], c[1::2])] for c in cuts)
+        frame = spark.createDataFrame([(ours, others)], f"ours {secrets.SPANS}, others {secrets.SPANS}")
+        found = frame.select(secrets.apart_from(F.col("ours"), F.col("others"))).first()[0]
+        assert list(map(tuple, found)) == [x for x in ours if not any(x[0] < o[2] and o[0] < x[2] for o in others)]
+
+
 def best_segments(values: list[float]) -> list[tuple[int, int]]:
     best = max(((sum(values[i:j]), i - j, i, j) for i in range(len(values)) for j in range(i + 1, len(values) + 1)), default=(0,))
     if best[0] <= 1e-9:
