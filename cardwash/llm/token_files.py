@@ -46,10 +46,10 @@ class TokenFileWriter:
         self._waiting: list[np.ndarray] = []
         self._size = 0
         self._frames: list[tuple[int, int, int]] = []
-        self._docs: list[tuple[int, int, int]] = []  # key, number of ids, frame
+        self._docs: list[tuple[int, int, int, int]] = []  # key, number of ids, frame, whether there is a key
 
-    def add(self, key: int, ids: np.ndarray) -> None:
-        self._docs.append((key, len(ids), len(self._frames)))
+    def add(self, key: int | None, ids: np.ndarray) -> None:
+        self._docs.append((key or 0, len(ids), len(self._frames), key is not None))
         self._waiting.append(ids.astype(self._dtype))
         self._size += len(ids)
         if self._size >= self._frame_ids:
@@ -66,7 +66,7 @@ class TokenFileWriter:
     def close(self) -> None:
         self._flush()
         dtype = np.dtype(self._dtype).itemsize
-        index = self._zstd.compress(struct.pack("<I", dtype) + np.array(self._docs, "<i8").reshape(-1, 3).tobytes())
+        index = self._zstd.compress(struct.pack("<I", dtype) + np.array(self._docs, "<i8").reshape(-1, 4).tobytes())
         self._sink.write(struct.pack("<II", INDEX_MAGIC, len(index)) + index)
         # The index is a frame of the table too, with no plain bytes, so that sizes add up to the file's.
         frames = [*self._frames, (len(index) + 8, 0, 0)]
@@ -87,8 +87,8 @@ class TokenFileReader:
         self._frames, self._starts = table, np.concatenate([[0], np.cumsum(table[:, 0])])
         index = self._zstd.decompress(self._at(int(self._starts[-2]) + 8, int(table[-1, 0]) - 8))
         self._dtype = f"<u{struct.unpack_from('<I', index)[0]}"
-        #: A row for each document: key, number of ids, frame.
-        self.docs = np.frombuffer(index, "<i8", offset=4).reshape(-1, 3)
+        #: A row for each document: key, number of ids, frame, whether there is a key.
+        self.docs = np.frombuffer(index, "<i8", offset=4).reshape(-1, 4)
 
     def _at(self, start: int, size: int) -> bytes:
         self._source.seek(start)
@@ -101,19 +101,19 @@ class TokenFileReader:
             raise ValueError(f"frame {number} does not match its checksum")
         return np.frombuffer(plain, self._dtype)
 
-    def documents(self, keys: Iterable[int] | None = None) -> Iterator[tuple[int, int, np.ndarray]]:
+    def documents(self, keys: Iterable[int] | None = None) -> Iterator[tuple[int, int | None, np.ndarray]]:
         """(row in the file, key, ids) of all documents, or of those with the given keys."""
-        wanted = np.ones(len(self.docs), bool) if keys is None else np.isin(self.docs[:, 0], list(keys))
+        wanted = np.ones(len(self.docs), bool) if keys is None else np.isin(self.docs[:, 0], list(keys)) & (self.docs[:, 3] == 1)
         current, held = -1, None
         ends = np.cumsum(self.docs[:, 1])
         for row in np.flatnonzero(wanted):
-            key, size, number = self.docs[row].tolist()
+            key, size, number, known = self.docs[row].tolist()
             if number != current:
                 current, held = number, self.frame(number) if size or self._frames[number, 1] else np.empty(0, self._dtype)
                 first = int(np.searchsorted(self.docs[:, 2], number))
                 base = int(ends[first - 1]) if first else 0
             start = int(ends[row]) - size - base
-            yield int(row), key, held[start : start + size]
+            yield int(row), key if known else None, held[start : start + size]
 
 
 def _open(uri: str):
@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     returned table lists the finished ones: ``(file, first_key, last_key, n_docs,
     n_tokens, start)``, where ``start`` counts the ids in all files before it. It is
     the only source of truth for readers. ``end_id`` is appended to each document. A NULL
-    or empty text gives the end id alone; rows with a NULL key are an error; rows with
+    or empty text gives the end id alone; rows with a NULL key come last, in as many files as they fill; rows with
     equal keys are all written, next to each other. Without rows there are no files.
     """
     spec = read_spec(tokenizer_file)
@@ -167,14 +167,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             row = {"file": [path.rpartition("/")[2]], "first_key": [first], "last_key": [key], "n_docs": [n_docs], "n_tokens": [n_tokens]}
             yield pa.RecordBatch.from_pydict(row)
 
+    by_key = F.col("key").asc_nulls_last()
     ordered = (
         docs.select(F.col(id_column).cast("long").alias("key"), whole_text(text_column).alias("text"))
-        .withColumn("key", F.coalesce("key", F.raise_error(F.lit("a document has no id")).cast("long")))
-        .repartitionByRange("key")
-        .sortWithinPartitions("key")
+        .repartitionByRange(by_key, F.when(F.col("key").isNull(), F.xxhash64("text")))
+        .sortWithinPartitions(by_key)
     )
     files = stage(ordered.mapInArrow(write, "file string, first_key long, last_key long, n_docs long, n_tokens long"), "token-files")
-    before = Window.orderBy("first_key", "last_key").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    before = Window.orderBy(F.col("first_key").asc_nulls_last(), F.col("last_key").asc_nulls_last(), "file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
@@ -207,7 +207,7 @@ def read_token_files(files: DataFrame, folder: str, keys: list[int] | None = Non
     if keys is not None:
         wanted = F.lit(False)
         for key in keys:
-            wanted = wanted | F.lit(int(key)).between(F.col("first_key"), F.col("last_key"))
+            wanted = wanted | F.lit(int(key)).between(F.col("first_key"), F.coalesce("last_key", F.lit(2**63 - 1)))
         files = files.where(wanted)
     spread = files.select("file", "start").repartition(max(1, files.count()))  # a task for each file
     kept = "n_tokens long, ids_crc32 long" if checksums else "token_ids array<int>"

@@ -51,6 +51,16 @@ def test_token_files_give_back_all_documents_in_order(spark, odd_docs, no_docs,
     assert token_files.read_token_files(none, folder).count() == 0
 
 
+def test_documents_without_an_id_come_last(spark, tokenizer_file):
+    docs = spark.createDataFrame([(None, "no id"), (5, "five"), (None, None), (0, "zero"), (9, "nine")], "doc_id long, text string")
+    folder = work_dir(spark, "token-test")
+    files = token_files.write_token_files(docs, folder, tokenizer_file, end_id=2)
+    rows = sorted(token_files.read_token_files(files, folder).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [0, 5, 9, None, None]
+    assert [r.start for r in rows] == [sum(len(x.token_ids) for x in rows[:i]) for i in range(5)]
+    assert [r.doc_id for r in token_files.read_token_files(files, folder, keys=[9, 0]).orderBy("start").collect()] == [0, 9]
+
+
 class Source(io.BytesIO):
     def size(self):
         return len(self.getvalue())
