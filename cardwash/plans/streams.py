@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwash.operators import features as feats
+from cardwash.operators import velocity
 from cardwash.plans.cleaning import clean_rows
 from cardwash.plans.features import read_snapshots, write_snapshots
 from cardwash.schema import CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFILE_SCHEMA
@@ -150,3 +151,28 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str, root: str | None
 
     run_clean_stream(spark, data_dir, base, on_batch=refresh)
     return read_snapshots(spark, store)
+
+
+def stream_velocity_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each live transaction with its customer's activity in the hour and day before it, as known when it arrived.
+
+    Each micro-batch writes the features of its transactions to the feature store, and again those of earlier ones that a
+    message with an older time stamp changes; the last version counts. So neither the cut into batches nor a restart under
+    the same ``root`` matters. Without a customer or a time the features are NULL.
+    """
+    base = root or work_dir(spark, "stream-velocity")
+    store, sink = os.path.join(base, "customer_velocity"), os.path.join(base, "sink")
+    history = stage(clean_rows(spark, data_dir).select("customer_id", "tx_datetime", "terminal_id", "tx_amount"), "velocity-history")
+
+    def write_features(rows: DataFrame, batch_id: int) -> None:
+        versions = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(os.path.join(sink, "clean"))
+        changed = versions.join(rows.select("transaction_id"), "transaction_id", "left_semi")
+        days = velocity.days_reached(changed).select("customer_id", "_day").distinct()
+        found = velocity.recent_activity(jobs.read_clean(rows.sparkSession, sink), history, days)
+        unknown = rows.where("customer_id IS NULL OR tx_datetime IS NULL").select("transaction_id", "customer_id", "tx_datetime")
+        found.unionByName(unknown, allowMissingColumns=True).write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id:012d}"))
+
+    run_clean_stream(spark, data_dir, base, on_batch=write_features)
+    columns = ["customer_id", "tx_datetime", *velocity.FEATURES]
+    last = F.max_by(F.struct(*columns), "batch").alias("last")
+    return spark.read.parquet(store).groupBy("transaction_id").agg(last).select("transaction_id", "last.*")

@@ -105,3 +105,25 @@ SELECT s.as_of, a.customer_id,
        count(*) AS count_30d, avg(a.tx_amount) AS mean_amount_30d, max(a.tx_datetime) AS last_tx_at
 FROM snap s JOIN active a ON a.tx_datetime >= s.as_of - INTERVAL 30 DAY AND a.tx_datetime < s.as_of
 GROUP BY s.as_of, a.customer_id"""
+
+STREAM_VELOCITY_FEATURES_SQL = f"""WITH arrived AS ({STREAM_CLEAN_SQL}), history AS ({CLEAN_TRAINING_SQL}),
+known AS (
+  SELECT customer_id, tx_datetime, terminal_id, tx_amount, received_at FROM arrived
+  UNION ALL SELECT customer_id, tx_datetime, terminal_id, tx_amount, TIMESTAMP '0001-01-01' FROM history
+),
+earlier AS (
+  SELECT a.transaction_id, k.*, k.tx_datetime >= a.tx_datetime - INTERVAL 1 HOUR AS in_hour
+  FROM arrived a JOIN known k ON k.customer_id = a.customer_id AND k.received_at < a.received_at
+    AND k.tx_datetime BETWEEN a.tx_datetime - INTERVAL 24 HOUR AND a.tx_datetime - INTERVAL 1 SECOND
+),
+sums AS (
+  SELECT transaction_id, count(*) FILTER (WHERE in_hour) AS count_1h, sum(tx_amount) FILTER (WHERE in_hour) AS amount_1h,
+         count(*) AS count_1d, sum(tx_amount) AS amount_1d, count(DISTINCT terminal_id) AS terminals_1d, max(tx_datetime) AS last_at
+  FROM earlier GROUP BY transaction_id
+)
+SELECT a.transaction_id, a.customer_id, a.tx_datetime,
+       CASE WHEN known_row THEN coalesce(count_1h, 0) END AS count_1h, CASE WHEN known_row THEN coalesce(amount_1h, 0.0) END AS amount_1h,
+       CASE WHEN known_row THEN coalesce(count_1d, 0) END AS count_1d, CASE WHEN known_row THEN coalesce(amount_1d, 0.0) END AS amount_1d,
+       CASE WHEN known_row THEN coalesce(terminals_1d, 0) END AS terminals_1d,
+       (epoch_us(a.tx_datetime) - epoch_us(last_at)) // 1000000 AS seconds_since_last
+FROM (SELECT *, customer_id IS NOT NULL AND tx_datetime IS NOT NULL AS known_row FROM arrived) a LEFT JOIN sums USING (transaction_id)"""
