@@ -51,3 +51,11 @@ def test_profile_scans_prune_columns_and_push_filters(spark, sf_tiny):
 def test_fill_has_no_nested_loop_join(spark, sf_tiny):
     plan = _plan(cleaning.monthly_clean_totals(spark, sf_tiny))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_months_of_a_row_are_worked_out_once_for_the_filter(spark, sf_tiny):
+    """The filter compares two nested expressions; each may read its cell only a few times, or a row costs many times its worth."""
+    plan = cleaning.cross_month_rows(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert condition.count("substring_index") + condition.count("regexp_extract") <= 3
+    assert condition.count("date_format") == 1
