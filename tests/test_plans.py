@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwash.plans import cleaning, features, monitoring
+from cardwash.session import INITIAL_PARTITIONS, PARTITION_BYTES, deal_widely
 from cardwash.sources.stores import read_monthly
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -59,3 +60,23 @@ def test_months_of_a_row_are_worked_out_once_for_the_filter(spark, sf_tiny):
     condition = next(line for line in plan.splitlines() if "Filter" in line)
     assert condition.count("substring_index") + condition.count("regexp_extract") <= 3
     assert condition.count("date_format") == 1
+
+
+def test_snapshots_are_written_out_once(spark, sf_tiny):
+    """A snapshot row comes straight from its customer's sorted days; summing up 30 copies of each day took memory that grew with them."""
+    from cardwash.operators.features import daily_activity, snapshots_of_days
+    from cardwash.session import stage
+
+    days = stage(daily_activity(cleaning.clean_rows(spark, sf_tiny)), "days")
+    plan = _plan(snapshots_of_days(days, "2023-03-02", "2023-09-01"))
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning(customer_id") == 1
+
+
+def test_shuffles_begin_with_partitions_enough_for_the_table(spark):
+    before = spark.conf.get(INITIAL_PARTITIONS, None)
+    try:
+        deal_widely(spark, 1000 * PARTITION_BYTES)
+        deal_widely(spark, 10)
+        assert spark.conf.get(INITIAL_PARTITIONS) == "1000"
+    finally:
+        spark.conf.unset(INITIAL_PARTITIONS) if before is None else spark.conf.set(INITIAL_PARTITIONS, before)
