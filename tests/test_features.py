@@ -36,7 +36,7 @@ def test_busy_and_quiet_keys_get_the_same_features(spark, monkeypatch, busy):
              start + timedelta(days=pick.randrange(40), seconds=pick.choice([0, 1, 40000, 86399])), pick.randrange(1, 99) / 4) for i in range(200)]
     clean = spark.createDataFrame(rows, "transaction_id long, customer_id long, terminal_id long, tx_datetime timestamp, tx_amount double")
     names = ["transaction_id", *features.feature_columns()[2:]]
-    assert_same_rows([tuple(r) for r in features.build_features(clean).select(names).collect()], looked_up(rows))
+    assert_same_rows([tuple(r) for r in features.build_features(clean).select(names).orderBy("transaction_id").collect()], looked_up(rows))
 
 
 def test_rows_are_not_joined_to_the_features_of_quiet_keys(spark, sf_tiny):
