@@ -69,15 +69,18 @@ def stream_quarantine(spark: SparkSession, data_dir: str, root: str | None = Non
     return spark.read.schema("topic string, partition int, offset bigint, timestamp timestamp, value_text string").parquet(sink)
 
 
-def history_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily feature snapshots of the cleaned history (staged; streams look them up per batch)."""
-    return stage(feats.feature_snapshot(clean_rows(spark, data_dir)), "stream-snapshots")
+def history_snapshots(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """Daily feature snapshots of the cleaned history (staged; streams look them up per batch).
+
+    ``history`` may be a stored copy of the cleaned rows.
+    """
+    return stage(feats.feature_snapshot(clean_rows(spark, data_dir) if history is None else history), "stream-snapshots")
 
 
 def stream_feature_lookup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each cleaned live transaction with its customer's features from the latest snapshot before it."""
-    cleaned = stream_clean(spark, data_dir, root)
-    looked = scoring.lookup_features(cleaned, history_snapshots(spark, data_dir))
+    cleaned = stage(stream_clean(spark, data_dir, root), "live-rows")
+    looked = scoring.lookup_features(cleaned, scoring.snapshots_for(cleaned, history_snapshots(spark, data_dir)))
     return looked.select("transaction_id", "customer_id", "snapshot_as_of", "count_7d", "mean_amount_7d",
                          "count_30d", "mean_amount_30d")
 
@@ -89,12 +92,13 @@ def stream_score(spark: SparkSession, data_dir: str, root: str | None = None,
     A restart under the same ``root`` goes on with the model saved there.
     """
     base = root or work_dir(spark, "stream-score")
-    snapshots = history_snapshots(spark, data_dir)
+    history = stage(clean_rows(spark, data_dir), "filled-rows")
+    snapshots = history_snapshots(spark, data_dir, history)
     saved = os.path.join(base, "model")
     if path_exists(spark, os.path.join(base, "checkpoint")):  # the stream starts only after the model is saved
         model = PipelineModel.load(saved)
     else:
-        model = scoring.train_stream_model(clean_rows(spark, data_dir), snapshots)
+        model = scoring.train_stream_model(history, snapshots)
         model.write().overwrite().save(saved)
     decisions = os.path.join(base, "decisions")
     handler = scoring.decision_writer(snapshots, model, STREAM_VERSION, threshold, decisions,

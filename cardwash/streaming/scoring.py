@@ -23,13 +23,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwash.operators import models as ml
-from cardwash.operators.features import attach_snapshot
+from cardwash.operators.features import attach_snapshot, snapshot_instant
+from cardwash.session import stage
 
 STREAM_FEATURES = ["tx_amount", "hour", "weekday", "count_7d", "mean_amount_7d", "count_30d", "mean_amount_30d"]
 DECISION_COLUMNS = ["transaction_id", "customer_id", "tx_datetime", "tx_amount", "model_version", "score",
                     "threshold", "decision"]
 
 
+def snapshots_for(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The snapshots that stored live ``rows`` look up: those of a few days, so a lookup need not shuffle all the others."""
+    instants = rows.select(snapshot_instant(F.coalesce("tx_datetime", "received_at")).alias("as_of")).distinct().dropna().collect()
+    return snapshots.where(F.col("as_of").isin([r["as_of"] for r in instants]))
+
+
 def lookup_features(rows: DataFrame, snapshots: DataFrame, instant: Column | None = None) -> DataFrame:
     """Rows with snapshot features as of their instant (time, else arrival) and time-of-day fields."""
     at = instant if instant is not None else F.coalesce(F.col("tx_datetime"), F.col("received_at"))
@@ -39,9 +46,10 @@ def lookup_features(rows: DataFrame, snapshots: DataFrame, instant: Column | Non
 
 
 def train_stream_model(history: DataFrame, snapshots: DataFrame) -> PipelineModel:
-    """Class-weighted model on the scoring-time features of the cleaned history."""
-    rows = lookup_features(history.where(F.col("tx_datetime").isNotNull()), snapshots, F.col("tx_datetime"))
-    return ml.fit_baseline(rows.withColumn("label", F.col("tx_fraud").cast("int")), columns=STREAM_FEATURES)
+    """Class-weighted model on the scoring-time features of the cleaned history (staged: the fit reads them several times)."""
+    known = history.where(F.col("tx_datetime").isNotNull()).select("customer_id", "tx_datetime", "tx_amount", F.col("tx_fraud").cast("int").alias("label"))
+    rows = lookup_features(known, snapshots, F.col("tx_datetime")).select("label", *STREAM_FEATURES)
+    return ml.fit_baseline(stage(rows, "stream-training"), columns=STREAM_FEATURES)
 
 
 def score(rows: DataFrame, snapshots: DataFrame, model: PipelineModel, version: str, threshold: float) -> DataFrame:
@@ -65,7 +73,7 @@ def decision_writer(snapshots: DataFrame, model: PipelineModel, version: str, th
         folder = f"batch={batch_id:012d}"
         path = os.path.join(decisions_dir, folder)
         undecided = rows.where("is_new").drop("is_new")
-        score(undecided, snapshots, model, version, threshold).write.mode("overwrite").parquet(path)
+        score(undecided, snapshots_for(undecided, snapshots), model, version, threshold).write.mode("overwrite").parquet(path)
         scored = rows.sparkSession.read.parquet(path)
         message = scored.select(
             F.col("transaction_id").cast("string").alias("key"),

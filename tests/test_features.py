@@ -47,3 +47,11 @@ def test_rows_are_not_joined_to_the_features_of_quiet_keys(spark, sf_tiny):
     plan = features.build_features(stage(clean_rows(spark, sf_tiny), "rows"))._jdf.queryExecution().optimizedPlan().toString()
     joined = [line for line in plan.splitlines() if "Join LeftOuter" in line and "_epoch" in line and "_day" not in line]
     assert not joined
+
+
+def test_live_rows_look_up_only_their_own_snapshots(spark):
+    from cardwash.streaming.scoring import snapshots_for
+
+    rows = spark.sql("SELECT TIMESTAMP'2023-05-03 10:00:00' AS tx_datetime, TIMESTAMP'2023-09-05 00:00:00' AS received_at UNION ALL SELECT NULL, TIMESTAMP'2023-05-07 01:00:00'")
+    snapshots = spark.sql("SELECT explode(sequence(TIMESTAMP'2023-05-01', TIMESTAMP'2023-05-31', INTERVAL 1 DAY)) AS as_of")
+    assert sorted(r["as_of"].day for r in snapshots_for(rows, snapshots).collect()) == [3, 7]
