@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwash.functions.timestamps import month_key
-from cardwash.operators.impute import FillSource, customer_source, fill_invalid, global_source
+from cardwash.operators.impute import FillSource, customer_source, fill_invalid, fill_stored, global_source
 from cardwash.operators.profiles import customer_profile, global_profile
 from cardwash.operators.quality import cast_to_schema, dedup_rows, training_rows, with_repaired_time
 from cardwash.schema import CLEAN_COLUMNS, MONTH_COLUMN, SOURCE_FILE
@@ -49,7 +49,7 @@ def clean_training(raw: DataFrame, with_sources: bool = False,
     known = rows if fit_before is None else rows.where(F.col("tx_datetime") < F.to_timestamp(F.lit(fit_before)))
     customers = customer_profile(known)
     overall = global_profile(known)
-    filled = fill_invalid(
+    filled = fill_stored(
         rows,
         [customer_source("customer", customers), global_source("global", overall)],
         with_sources=with_sources,
@@ -83,7 +83,7 @@ def clean_incremental(raw: DataFrame, history_customers: DataFrame, history_glob
         raise ValueError(f"unknown fill mode {mode!r}")
     sources += [customer_source("history_customer", history_customers),
                 global_source("history_global", history_global)]
-    filled = fill_invalid(rows, sources, with_sources=with_sources)
+    filled = fill_stored(rows, sources, with_sources=with_sources)
     extra = ["terminal_source", "amount_source"] if with_sources else []
     return with_month(filled).select(*CLEAN_COLUMNS, SOURCE_FILE, *extra)
 
@@ -94,6 +94,7 @@ __all__ = [
     "TrainingClean",
     "clean_incremental",
     "clean_training",
+    "fill_invalid",
     "incremental_rows",
     "profile_rows",
     "with_month",

@@ -110,6 +110,15 @@ def fill_invalid(rows: DataFrame, sources: list[FillSource], with_sources: bool
     return joined.select(*out)
 
 
+def fill_stored(rows: DataFrame, sources: list[FillSource], with_sources: bool = False) -> DataFrame:
+    """As :func:`fill_invalid`, for stored rows, which are read twice: only rows with something to fill meet the profiles.
+
+    So most rows are not shuffled, and those of a busy customer do not gather in one task.
+    """
+    whole = F.coalesce(valid_terminal(F.col(TERMINAL)) & valid_amount(F.col(AMOUNT)), F.lit(False))
+    return fill_invalid(rows.where(whole), [], with_sources).unionByName(fill_invalid(rows.where(~whole), sources, with_sources))
+
+
 def _label(index: Column, names: list[str]) -> Column:
     label = F.lit(UNFILLED)
     for i in reversed(range(len(names))):

@@ -19,7 +19,7 @@ from cardwash.functions.timestamps import month_key, repair_timestamp
 from cardwash.functions.validity import cents
 from cardwash.operators import cleaning as chains
 from cardwash.operators import quality
-from cardwash.operators.impute import customer_source, fill_invalid, global_source
+from cardwash.operators.impute import customer_source, fill_stored, global_source
 from cardwash.schema import CLEAN_COLUMNS, CUSTOMER_PROFILE_SCHEMA, GLOBAL_PROFILE_SCHEMA, MONTH_COLUMN, SOURCE_FILE
 from cardwash.session import work_dir
 from cardwash.sources.raw import raw_cells
@@ -131,7 +131,7 @@ def run_training_job(raw: DataFrame, dataset_dir: str, customer_profile_dir: str
     write_table(fitted.global_profile.select(*GLOBAL_PROFILE_SCHEMA.fieldNames()).coalesce(1), global_profile_dir)
     customers = spark.read.schema(CUSTOMER_PROFILE_SCHEMA).parquet(customer_profile_dir)
     overall = spark.read.schema(GLOBAL_PROFILE_SCHEMA).parquet(global_profile_dir)
-    filled = fill_invalid(rows, [customer_source("customer", customers), global_source("global", overall)])
+    filled = fill_stored(rows, [customer_source("customer", customers), global_source("global", overall)])
     out = chains.with_month(filled)
     out = out.select(*CLEAN_COLUMNS, SOURCE_FILE) if by_file else out.select(*CLEAN_COLUMNS)
     write_monthly(out, dataset_dir, by_file=by_file, replace_all=True)

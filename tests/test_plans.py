@@ -80,3 +80,17 @@ def test_shuffles_begin_with_partitions_enough_for_the_table(spark):
         assert spark.conf.get(INITIAL_PARTITIONS) == "1000"
     finally:
         spark.conf.unset(INITIAL_PARTITIONS) if before is None else spark.conf.set(INITIAL_PARTITIONS, before)
+
+
+def test_only_rows_with_something_to_fill_are_shuffled(spark):
+    """Made-up rows: a busy customer's whole rows stay where they are, and the result is that of filling all rows through the profiles."""
+    from cardwash.operators.impute import customer_source, fill_invalid, fill_stored
+
+    rows = spark.range(1000).select(
+        F.lit(7).cast("long").alias("customer_id"), F.when(F.col("id") % 100 == 3, -1).otherwise(F.col("id") % 5).cast("long").alias("terminal_id"),
+        F.when(F.col("id") % 100 == 4, float("nan")).when(F.col("id") % 100 != 5, F.col("id") + 1.0).alias("tx_amount"))
+    profile = spark.createDataFrame([(7, 2, 30.5)], "customer_id long, terminal_id long, median_amount double")
+    filled = fill_stored(rows, [customer_source("customer", profile)], with_sources=True)
+    assert sorted(filled.collect()) == sorted(fill_invalid(rows, [customer_source("customer", profile)], with_sources=True).collect())
+    whole, rest = filled._jdf.queryExecution().optimizedPlan().children().apply(0), filled._jdf.queryExecution().optimizedPlan().children().apply(1)
+    assert "Join" not in whole.toString() and "Join" in rest.toString()
