@@ -94,3 +94,26 @@ def test_only_rows_with_something_to_fill_are_shuffled(spark):
     assert sorted(filled.collect()) == sorted(fill_invalid(rows, [customer_source("customer", profile)], with_sources=True).collect())
     whole, rest = filled._jdf.queryExecution().optimizedPlan().children().apply(0), filled._jdf.queryExecution().optimizedPlan().children().apply(1)
     assert "Join" not in whole.toString() and "Join" in rest.toString()
+
+
+def test_a_busy_customer_is_split_where_visits_meet_first_frauds(spark):
+    """Made-up rows: one customer has nearly all of them."""
+    from cardwash.operators.exposure import common_purchase_points
+    from cardwash.session import apply_job_settings
+
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k"}
+    before = {k: spark.conf.get(k) for k in small}
+    apply_job_settings(spark)
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        clean = spark.range(0, 40_000, 1, 8).select(
+            F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(1).alias("customer_id"), (F.col("id") % 7).alias("terminal_id"),
+            F.timestamp_seconds(F.col("id") * 977 + 1_680_000_000).alias("tx_datetime"), (F.col("id") == 30_001).cast("int").alias("tx_fraud"))
+        found = common_purchase_points(clean)
+        assert sorted(r["victims"] for r in found.collect()) == [1] * 7
+        assert "skewed" in _plan(found)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
