@@ -117,3 +117,9 @@ def test_a_busy_customer_is_split_where_visits_meet_first_frauds(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, sf_tiny):
+    """By default a task reads more the larger the table is, and counts all of it before anything is shuffled."""
+    cleaning.duplicate_id_conflicts(spark, sf_tiny)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
