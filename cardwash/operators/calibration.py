@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,24 @@ from pyspark.sql import functions as F
 RUNS = "model_version string, score_from double, score_to double, requests bigint, frauds bigint"
 
 
+def even_runs(batch: pd.DataFrame) -> Iterator[tuple]:
+    """The runs of a batch, in which neighbours of one version that are all free of fraud, or all nothing but fraud, are merged."""
+    version, low, high, requests, frauds = (batch[c].to_numpy() for c in batch.columns)
+    kind = np.select([frauds == 0, frauds == requests], [0, 1], 2)
+    starts = np.flatnonzero(np.r_[True, (kind[1:] == 2) | (kind[1:] != kind[:-1]) | (version[1:] != version[:-1])])
+    ends = np.r_[starts[1:], len(batch)] - 1
+    sums = (np.add.reduceat(counts, starts).tolist() for counts in (requests, frauds))
+    return zip(version[starts], low[starts].tolist(), high[ends].tolist(), *sums)
+
+
 def pool_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merge neighbouring runs of scores, given in order, until the share of frauds rises from run to run."""
     columns, runs = [], []
     for batch in batches:
+        if batch.empty:
+            continue
         columns = list(batch.columns)
-        for version, low, high, requests, frauds in batch.itertuples(index=False, name=None):
+        for version, low, high, requests, frauds in even_runs(batch):
             if runs and runs[-1][0] != version:
                 yield pd.DataFrame(runs, columns=columns)
                 runs = []

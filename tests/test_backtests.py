@@ -105,3 +105,15 @@ def test_empty_tables_give_empty_reports(spark):
     for report in (backtests.fill_backtest(clean), backtests.threshold_backtest(requests), calibration.score_calibration(requests),
                    episodes.fraud_episodes(clean, log, feedback), with_shared_times(clean)):
         assert report.collect() == []
+
+
+def test_runs_without_fraud_are_merged_before_they_are_pooled():
+    import pandas as pd
+
+    from cardwash.operators.calibration import even_runs, pool_runs
+
+    rows = [("a", 0.1, 0.1, 2, 0), ("a", 0.2, 0.2, 1, 0), ("a", 0.3, 0.3, 2, 1), ("a", 0.4, 0.4, 2, 1), ("a", 0.5, 0.5, 1, 1), ("a", 0.6, 0.6, 3, 3), ("b", 0.1, 0.1, 1, 1)]
+    batch = pd.DataFrame(rows, columns=["model_version", "score_from", "score_to", "requests", "frauds"])
+    assert list(even_runs(batch)) == [("a", 0.1, 0.2, 3, 0), rows[2], rows[3], ("a", 0.5, 0.6, 4, 4), rows[6]]
+    pooled = [row for part in pool_runs([batch]) for row in part.itertuples(index=False, name=None)]
+    assert pooled == [("a", 0.1, 0.2, 3, 0), ("a", 0.3, 0.4, 4, 2), ("a", 0.5, 0.6, 4, 4), rows[6]]
