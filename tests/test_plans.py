@@ -123,3 +123,13 @@ def test_a_task_reads_a_bounded_part_of_a_table(spark, sf_tiny):
     """By default a task reads more the larger the table is, and counts all of it before anything is shuffled."""
     cleaning.duplicate_id_conflicts(spark, sf_tiny)
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+
+
+def test_retraining_rows_get_their_labels_before_their_features(spark, sf_tiny, monkeypatch):
+    """Joined afterwards, rows several times as wide would be shuffled twice more."""
+    from cardwash.operators import features as operators
+
+    seen, build = [], operators.build_features
+    monkeypatch.setattr(operators, "build_features", lambda rows, keep: seen.append(rows.columns) or build(rows, keep))
+    features.retraining_set(spark, sf_tiny)
+    assert {"label", "term_fraud_30d"} <= set(seen[0])
