@@ -133,3 +133,14 @@ def test_retraining_rows_get_their_labels_before_their_features(spark, sf_tiny,
     monkeypatch.setattr(operators, "build_features", lambda rows, keep: seen.append(rows.columns) or build(rows, keep))
     features.retraining_set(spark, sf_tiny)
     assert {"label", "term_fraud_30d"} <= set(seen[0])
+
+
+def test_release_is_dealt_with_ids_not_tokens(spark, sf_tiny, monkeypatch):
+    from cardwash.plans import privacy
+
+    kind, dealt = type(spark.range(1)), []
+    deal = kind.repartitionByRange
+    monkeypatch.setattr(kind, "repartitionByRange", lambda self, *order: dealt.append(self.columns) or deal(self, *order))
+    released = privacy.deidentified_release(spark, sf_tiny)
+    assert "terminal_id" in dealt[0] and "terminal_token" not in dealt[0]
+    assert "terminal_token" in released.columns and "terminal_id" not in released.columns
