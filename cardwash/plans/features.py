@@ -43,17 +43,14 @@ def retraining_set(spark: SparkSession, data_dir: str, cutoff: str = VALID_END,
     """
     before = lambda c: F.col(c) < F.to_timestamp(F.lit(cutoff))
     known = staged_profile_rows(spark, data_dir).where(before("tx_datetime"))
-    rows = stage(chains.clean_training(raw_table(spark, data_dir), profile_input=known).rows, "filled-rows")
-    frauds = feats.count_between(rows, "terminal_id", F.col("tx_fraud") == 1, 7, 37)
+    rows = chains.clean_training(raw_table(spark, data_dir), profile_input=known).rows
     verdicts = latest_verdicts(read_table(spark, data_dir, FEEDBACK).where(before("received_at"))).select("transaction_id", "feedback_label")
-    # Labels and frauds are joined to the narrow rows: with their features, rows are several times as wide.
+    # Labels are joined to the narrow rows: with their features, rows are several times as wide.
     labelled = (
-        rows.where("tx_datetime IS NOT NULL").select("transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud")
-        .withColumn("_epoch", F.unix_seconds("tx_datetime"))
-        .join(frauds, ["terminal_id", "_epoch"], "left").join(verdicts, "transaction_id", "left").drop("_epoch")
-        .withColumn("term_fraud_30d", F.col("events").cast("bigint")).withColumn("label", F.coalesce("feedback_label", "tx_fraud"))
+        rows.select("transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", "tx_fraud")
+        .join(verdicts, "transaction_id", "left").withColumn("label", F.coalesce("feedback_label", "tx_fraud")).drop("feedback_label")
     )
-    table = feats.build_features(stage(labelled.drop("events", "feedback_label", "tx_fraud"), "labelled-rows"), keep=["term_fraud_30d", "label"])
+    table = feats.build_features(stage(labelled, "labelled-rows"), keep=["label"], with_frauds=True)
     columns = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount", *feats.feature_columns(), "term_fraud_30d", "label"]
     path = output_dir or work_dir(spark, "retraining-sets")
     part = os.path.join(path, f"cutoff={cutoff[:10]}T{cutoff[11:].replace(':', '')}")

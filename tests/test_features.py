@@ -39,6 +39,19 @@ def test_busy_and_quiet_keys_get_the_same_features(spark, monkeypatch, busy):
     assert_same_rows([tuple(r) for r in features.build_features(clean).select(names).orderBy("transaction_id").collect()], looked_up(rows))
 
 
+@pytest.mark.parametrize("busy", [0, 40, 10**6])
+def test_late_known_frauds_are_counted_with_the_terminal_s_rows(spark, monkeypatch, busy):
+    monkeypatch.setattr(features, "BUSY_ROWS", busy)
+    pick, start = random.Random(5), datetime(2023, 3, 1)
+    rows = [(i, i % 3, pick.choice([7, 7, 8, None]), start + timedelta(days=pick.randrange(50), seconds=pick.choice([0, 1, 86399])), 1.0, pick.choice([0, 1, None]))
+            for i in range(200)]
+    clean = spark.createDataFrame(rows, "transaction_id long, customer_id long, terminal_id long, tx_datetime timestamp, tx_amount double, tx_fraud int")
+    found = {r["transaction_id"]: r["term_fraud_30d"] for r in features.build_features(clean, with_frauds=True).collect()}
+    assert found == {
+        r[0]: None if r[2] is None else sum(1 for o in rows if o[2] == r[2] and o[5] == 1 and timedelta(days=7) <= r[3] - o[3] <= timedelta(days=37))
+        for r in rows}
+
+
 def test_rows_are_not_joined_to_the_features_of_quiet_keys(spark, sf_tiny):
     """Each row is sorted in among those of its key, which moves it once; a join by second moved rows and features again."""
     from cardwash.plans.cleaning import clean_rows
