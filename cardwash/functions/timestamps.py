@@ -50,10 +50,15 @@ def calendar_midnight(parts: Column) -> Column:
 
 
 def repair_timestamp_ntz(text: Column) -> Column:
-    """Repaired wall-clock time as ``TIMESTAMP_NTZ``; NULL for malformed text."""
+    """Repaired wall-clock time as ``TIMESTAMP_NTZ``; NULL for malformed text.
+
+    Most times need no repair. Spark's own cast reads those many times faster than field by field, so only what it
+    refuses is taken apart. It would keep a fraction, so text with a dot is always taken apart.
+    """
     parts = fields(text)
+    sound = F.when(~text.contains("."), text.try_cast("timestamp_ntz"))
     return F.when(
-        text.rlike(TIMESTAMP_TEXT), F.timestamp_add("SECOND", clock_seconds(parts), calendar_midnight(parts))
+        text.rlike(TIMESTAMP_TEXT), F.coalesce(sound, F.timestamp_add("SECOND", clock_seconds(parts), calendar_midnight(parts)))
     )
 
 

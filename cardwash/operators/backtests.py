@@ -81,9 +81,15 @@ def fill_backtest(rows: DataFrame) -> DataFrame:
 
     own = profiles.customer_profile(known.withColumn("customer_id", F.struct("month_year", "customer_id"))).select(
         "customer_id.*", F.col("terminal_id").alias("own_terminal"), F.col("median_amount").alias("own_amount"))
-    terminals = known.where(valid_terminal(F.col("terminal_id"))).groupBy("month_year", "terminal_id").agg(F.count(F.lit(1)).alias("n"))
-    shared_terminal = terminals.groupBy("month_year").agg(F.max_by("terminal_id", F.struct("n", -F.col("terminal_id"))).alias("global_terminal"))
-    shared_amount = profiles.lower_quantile(profiles.valid_amounts(known, ["month_year"]), ["month_year"], "tx_amount", out="global_amount")
+    # What all customers share is counted per month before the counts, not the rows, go to every later month.
+    def counted(rows: DataFrame, value: str) -> DataFrame:
+        in_month = rows.groupBy("month_year", value).agg(F.count(F.lit(1)).alias("_n"))
+        return in_month.select(F.explode(later).alias("month_year"), value, "_n").groupBy("month_year", value).agg(F.sum("_n").alias("_n"))
+
+    terminals = counted(timed.where(valid_terminal(F.col("terminal_id"))), "terminal_id")
+    shared_terminal = terminals.groupBy("month_year").agg(F.max_by("terminal_id", F.struct("_n", -F.col("terminal_id"))).alias("global_terminal"))
+    shared_amount = profiles.quantile_of_counts(counted(profiles.valid_amounts(timed, ["month_year"]), "tx_amount"), ["month_year"], "tx_amount").select(
+        "month_year", F.col("quantile").alias("global_amount"))
     overall = shared_terminal.join(shared_amount, "month_year", "full")
 
     judged = timed.where(F.col("month_year") > F.lit(months[0] if months else None)).join(own, ["month_year", "customer_id"], "left").join(

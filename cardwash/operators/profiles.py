@@ -104,7 +104,15 @@ def quantile_with_mean(values: DataFrame, keys: list[str], value: str, q: float
     orders all distinct values of a group, so a group holding a third of all
     rows costs a few thousand bucket rows plus one narrow bucket.
     """
-    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_b", _bucket(value))
+    return quantile_of_counts(values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")), keys, value, q)
+
+
+def quantile_of_counts(counts: DataFrame, keys: list[str], value: str, q: float = 0.5) -> DataFrame:
+    """As :func:`quantile_with_mean`, from the number ``_n`` of rows per (group, value); groups and values are not NULL."""
+    counts = counts.withColumn("_b", _bucket(value))
+    # The join below asks for this anyway; said here, both levels read the same counts, which Spark then shuffles once.
+    for c in (*keys, "_b"):
+        counts = counts.where(F.col(c).isNotNull())
     per_bucket = counts.groupBy(*keys, "_b").agg(
         F.sum("_n").alias("_bn"), F.sum(F.col(value) * F.col("_n")).alias("_bs")
     )

@@ -117,3 +117,14 @@ def test_runs_without_fraud_are_merged_before_they_are_pooled():
     assert list(even_runs(batch)) == [("a", 0.1, 0.2, 3, 0), rows[2], rows[3], ("a", 0.5, 0.6, 4, 4), rows[6]]
     pooled = [row for part in pool_runs([batch]) for row in part.itertuples(index=False, name=None)]
     assert pooled == [("a", 0.1, 0.2, 3, 0), ("a", 0.3, 0.4, 4, 2), ("a", 0.5, 0.6, 4, 4), rows[6]]
+
+
+def test_customer_medians_shuffle_their_counts_once(spark):
+    """Both levels of the exact median read the same counts. The rows are made up for the test."""
+    from cardwash.operators.profiles import customer_amount_stats, quantile_with_mean
+
+    rows = spark.range(300).selectExpr("id % 7 AS customer_id", "CAST(1 + id % 11 AS double) AS tx_amount")
+    medians = quantile_with_mean(rows, ["customer_id"], "tx_amount")
+    found = {r["customer_id"]: r["quantile"] for r in medians.collect()}
+    assert found == {r["customer_id"]: r["median_amount"] for r in customer_amount_stats(rows).collect()}
+    assert "ReusedExchange" in medians._jdf.queryExecution().executedPlan().toString()
