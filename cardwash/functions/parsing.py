@@ -24,15 +24,25 @@ def trim_pad(c: Column) -> Column:
     return F.trim(c, F.lit(PAD_CHARACTERS))
 
 
+def _cast_plain(c: Column, dtype: T.DataType, otherwise: Column) -> Column:
+    """The number in ``c`` where Spark writes that number as just this text, as most cells are; else ``otherwise``.
+
+    So only unusual text is matched with a regular expression, which takes several times as long.
+    """
+    value = c.try_cast(dtype)
+    return F.when(value.cast("string") == c, value).otherwise(otherwise)
+
+
 def parse_integer(c: Column, dtype: T.DataType = T.LongType()) -> Column:
     """Integer part of integer text, or NULL if the text is not a number or
     the value is out of range of ``dtype``."""
-    return F.regexp_extract(trim_pad(c), INTEGER_TEXT, 1).try_cast(dtype)  # no match gives "", and that NULL
+    # No match gives "", and that NULL.
+    return _cast_plain(c, dtype, F.regexp_extract(trim_pad(c), INTEGER_TEXT, 1).try_cast(dtype))
 
 
 def parse_decimal(c: Column) -> Column:
     """DOUBLE value of finite decimal text; NaN, infinities and other text give NULL."""
-    value = F.regexp_extract(trim_pad(c), DECIMAL_TEXT, 0).try_cast(T.DoubleType())
+    value = _cast_plain(c, T.DoubleType(), F.regexp_extract(trim_pad(c), DECIMAL_TEXT, 0).try_cast(T.DoubleType()))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -68,6 +68,14 @@ NUMBER_CASES = [
     ("12.", None, None),
     (".5", None, None),
     ("99999999999999999999", None, 1e20),
+    ("-0", 0, -0.0),
+    ("1.50", 1, 1.5),
+    ("1.0E10", None, 1e10),
+    ("-Infinity", None, None),
+    ("Infinity", None, None),
+    ("5d", None, None),
+    ("12\n", None, None),
+    ("\t12 ", 12, 12.0),
     (None, None, None),
 ]
 
