@@ -100,7 +100,9 @@ def recent_activity(live: DataFrame, history: DataFrame, days: DataFrame) -> Dat
     rows = live.select("transaction_id", F.unix_micros("received_at").alias("received"), *common).unionByName(
         history.select(F.lit(None).cast("long").alias("transaction_id"), F.lit(BEFORE_ALL).cast("long").alias("received"), *common))
     own = F.col("transaction_id").isNotNull() & (F.to_date("tx_datetime") == F.col("_day"))
-    placed = days_reached(rows).join(days, ["customer_id", "_day"], "left_semi").select(
+    # Most of the history lies on other days; it is left out before rows are shuffled by customer.
+    asked = F.broadcast(days.select("_day").distinct())
+    placed = days_reached(rows).join(asked, "_day", "left_semi").join(days, ["customer_id", "_day"], "left_semi").select(
         "customer_id", "_day", "received", F.unix_micros("tx_datetime").alias("at"), "transaction_id", "terminal_id", "tx_amount", own.alias("own"))
     schema = ", ".join(["customer_id long, transaction_id long, at long", *(f"{name} {kind}" for name, kind in FEATURES.items())])
 

@@ -171,7 +171,7 @@ def stream_velocity_features(spark: SparkSession, data_dir: str, root: str | Non
     def write_features(rows: DataFrame, batch_id: int) -> None:
         versions = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(os.path.join(sink, "clean"))
         changed = versions.join(rows.select("transaction_id"), "transaction_id", "left_semi")
-        days = velocity.days_reached(changed).select("customer_id", "_day").distinct()
+        days = stage(velocity.days_reached(changed).select("customer_id", "_day").distinct(), "velocity-days")
         found = velocity.recent_activity(jobs.read_clean(rows.sparkSession, sink), history, days)
         unknown = rows.where("customer_id IS NULL OR tx_datetime IS NULL").select("transaction_id", "customer_id", "tx_datetime")
         found.unionByName(unknown, allowMissingColumns=True).write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id:012d}"))

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cardwash.operators.velocity import BEFORE_ALL, DAY, HOUR, SECOND, activity_before
+from cardwash.operators.velocity import BEFORE_ALL, DAY, HOUR, SECOND, activity_before, recent_activity
 from cardwash.plans import streams, streams_sql
 from cardwash.sources.tables import TX_MESSAGES, read_table
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -73,3 +73,14 @@ def test_late_deliveries_and_restarts(spark, sf_tiny, tmp_path, monkeypatch):
         parts = run(str(tmp_path / "parts"), str(tmp_path / "many"))
     assert parts == whole
     assert run(str(tmp_path / "parts"), str(tmp_path / "many")) == whole
+
+
+def test_history_of_other_days_is_not_shuffled(spark):
+    history = spark.sql("SELECT 1L AS customer_id, TIMESTAMP '2023-05-01' + make_interval(0, 0, 0, CAST(id AS int)) AS tx_datetime, "
+                        "2L AS terminal_id, 3D AS tx_amount FROM range(0, 100)")
+    live = history.where("tx_datetime = '2023-06-01'").selectExpr("7L AS transaction_id", "tx_datetime + INTERVAL 1 HOUR AS received_at", "*")
+    days = spark.sql("SELECT 1L AS customer_id, DATE '2023-06-01' AS _day")
+    found = recent_activity(live, history, days)
+    assert [(r.transaction_id, r.count_1d) for r in found.collect()] == [(7, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan, plan
