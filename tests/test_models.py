@@ -85,3 +85,14 @@ def test_fill_profiles_see_no_row_from_the_cutoff_on(spark):
         from values (1L, '2023-04-01', 10), (2L, '2023-05-01', null), (3L, '2023-08-01', 900), (4L, '2023-08-02', 900) x(id, t, a)""")
     filled = {r.transaction_id: r.tx_amount for r in clean_training(rows, profile_input=rows, fit_before="2023-08-01").rows.collect()}
     assert filled == {1: 10.0, 2: 10.0, 3: 900.0, 4: 900.0}
+
+
+def test_candidates_are_measured_once(spark, monkeypatch):
+    """The measures take passes over all scores: they are stored before the best candidate is read from them."""
+    rows = spark.sql("SELECT TIMESTAMP '2023-06-01' AS tx_datetime")
+    measures = spark.createDataFrame([("a", True, 0.8, 0.1), ("b", True, 0.9, 0.1)], "candidate string, met boolean, roc_auc double, pr_auc double")
+    monkeypatch.setattr(models, "labelled_features", lambda *_, **__: rows)
+    monkeypatch.setattr(models, "evaluate_candidates", lambda *_: measures.groupBy(*measures.columns).count().drop("count"))
+    table = models.select_model(spark, "")
+    assert {r.candidate: r.chosen for r in table.collect()} == {"a": False, "b": True}
+    assert "Aggregate" not in table._jdf.queryExecution().optimizedPlan().toString()
