@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ FEATURES = {"count_1h": "long", "amount_1h": "double", "count_1d": "long", "amou
 #: Amounts are summed as whole multiples of this part, so the order of rows never shows in a sum.
 PARTS = 1 << 80
 BEFORE_ALL = -(1 << 63)
+#: Results that go back to Spark at once.
+SENT_ROWS = 10_000
 
 
 class Stretches:
@@ -104,14 +107,22 @@ def recent_activity(live: DataFrame, history: DataFrame, days: DataFrame) -> Dat
     asked = F.broadcast(days.select("_day").distinct())
     placed = days_reached(rows).join(asked, "_day", "left_semi").join(days, ["customer_id", "_day"], "left_semi").select(
         "customer_id", "_day", "received", F.unix_micros("tx_datetime").alias("at"), "transaction_id", "terminal_id", "tx_amount", own.alias("own"))
-    schema = ", ".join(["customer_id long, transaction_id long, at long", *(f"{name} {kind}" for name, kind in FEATURES.items())])
-
-    def of_day(key: tuple, group: pa.Table) -> pa.Table:
-        found = activity_before(list(zip(*(group[c].to_pylist() for c in group.column_names[2:]))))
-        kinds = [pa.int64(), pa.int64(), *(pa.int64() if kind == "long" else pa.float64() for kind in FEATURES.values())]
-        columns = [pa.array([r[i] for r in found], kind) for i, kind in enumerate(kinds)]
-        customer = pa.array([key[0].as_py()] * len(found), pa.int64())
-        return pa.table([customer, *columns], ["customer_id", "transaction_id", "at", *FEATURES])
-
-    return placed.groupBy("customer_id", "_day").applyInArrow(of_day, schema).select(
+    names = ["customer_id", "transaction_id", "at", *FEATURES]
+    kinds = ["long", "long", "long", *FEATURES.values()]
+    arrow = pa.schema([(name, pa.int64() if kind == "long" else pa.float64()) for name, kind in zip(names, kinds)])
+
+    def of_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        every = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (customer, _), group in groupby(every, key=lambda r: r[:2]):
+            found += [(customer, *features) for features in activity_before([r[2:] for r in group])]
+            if len(found) >= SENT_ROWS:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), arrow)], schema=arrow)
+                found = []
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), arrow)], schema=arrow)
+
+    # Most customers have a few rows a day: a call of Python for each would take far longer than the work in it.
+    together = placed.repartition("customer_id", "_day").sortWithinPartitions("customer_id", "_day")
+    return together.mapInArrow(of_days, ", ".join(map(" ".join, zip(names, kinds)))).select(
         "transaction_id", "customer_id", F.timestamp_micros("at").alias("tx_datetime"), *FEATURES)
